@@ -34,6 +34,9 @@ UNION ALL
 SELECT 'T_KEYS', DDATE, 0, ID_OIV, count(*) FROM t_keys GROUP BY DDATE, ID_OIV
 """
 
+# The shared audit table after both tables' audit rows were written.
+AUDIT_WRITE_SQL = AUDIT_ROWS_SQL
+
 # One row per fact key; the greatest value wins, NULL only if all are NULL.
 COPY_FACTS_SQL = """
 SELECT DDATE AS ddate, ID_POK AS id_pok, ID_ROW AS id_row, max(VAL) AS sval
@@ -82,8 +85,8 @@ SELECT 'T_KEYS', 'null_row_id', count(*) FILTER (WHERE ID_ROW IS NULL),
        count(*) FILTER (WHERE ID_ROW IS NULL) = 0 FROM t_keys
 """
 
-# Audit rows of the slices an allow-list admits, without durations.
-COPY_SCOPED_SLICES_SQL = """
+# Audit rows of the slices an allow-list admits, without their durations.
+COPY_SCOPED_SLICES_COUNTS_SQL = """
 WITH allowed AS (
   SELECT DISTINCT table_name, ddate, unnest(ids) AS slice_id FROM copy_scope
 )

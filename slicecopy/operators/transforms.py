@@ -60,5 +60,10 @@ def sort_within_slice(
 
 
 def extract_ordered(df: DataFrame, order_col: str, pos_col: str = "row_pos") -> DataFrame:
-    """Number the rows of one extracted slice 1..n in ``order_col`` order."""
-    return number_rows(df, [order_col], pos_col=pos_col)
+    """Number the rows of one extracted slice 1..n in ``order_col`` order.
+
+    Rows with equal ``order_col`` are further ordered by the remaining columns
+    (NULLs first), so the numbering is reproducible.
+    """
+    rest = [c for c in df.columns if c != order_col]
+    return number_rows(df, [order_col, *rest], pos_col=pos_col)

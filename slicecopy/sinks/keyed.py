@@ -137,6 +137,8 @@ class KeyedTable:
         new = self._checked(new)
         cached = False
         if self.exists(spark):
+            if not self.partition_cols:
+                raise ValueError("an in-place upsert needs partition columns to overwrite dynamically")
             old = self.read_stored(spark)
             if self.partition_cols:
                 scope = touched
