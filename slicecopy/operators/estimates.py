@@ -23,19 +23,46 @@ from slicecopy.operators.slices import slice_row_counts
 FINE_RSD = 0.005
 COARSE_RSD = 0.01
 QUANTILE_ACCURACY = 10000
+# Groups with fewer distinct values than this are counted exactly.
+EXACT_BELOW = 1000
+
+
+def distinct_estimate(
+    df: DataFrame,
+    group_cols: list[str],
+    col: str,
+    name: str,
+    *,
+    rsd: float = COARSE_RSD,
+    exact_below: int = EXACT_BELOW,
+) -> DataFrame:
+    """Distinct non-NULL ``col`` per group: a sketch for large groups, exact for small.
+
+    HyperLogLog++ can be off by one collision on a few dozen values, so groups
+    whose estimate is under ``exact_below`` (with a 10% margin) are counted
+    exactly in a second pass restricted to those groups; the list of small
+    groups is itself small.
+    """
+    est = df.groupBy(*group_cols).agg(F.approx_count_distinct(col, rsd).alias("_est"))
+    small = est.where(F.col("_est") < F.lit(int(exact_below * 1.1))).select(*group_cols)
+    exact = (
+        df.join(small, group_cols, "left_semi")
+        .groupBy(*group_cols)
+        .agg(F.countDistinct(col).alias("_exact"))
+    )
+    return est.join(exact, group_cols, "left").select(
+        *group_cols, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(name)
+    )
 
 
 def approx_distinct_rows_per_indicator(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("id_pok").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("id_row", FINE_RSD).cast("double").alias("approx_ids"),
-    )
+    rows = facts.groupBy("id_pok").agg(F.count(F.lit(1)).alias("rows"))
+    ids = distinct_estimate(facts, ["id_pok"], "id_row", "approx_ids", rsd=FINE_RSD)
+    return rows.join(ids, "id_pok").select("id_pok", "rows", "approx_ids")
 
 
 def approx_distinct_orgs_per_oiv(keys: DataFrame) -> DataFrame:
-    return keys.groupBy("ddate", "id_oiv").agg(
-        F.approx_count_distinct("id_org", COARSE_RSD).cast("double").alias("approx_orgs")
-    )
+    return distinct_estimate(keys, ["ddate", "id_oiv"], "id_org", "approx_orgs")
 
 
 def approx_slice_size_quantiles(facts: DataFrame, keys: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:
