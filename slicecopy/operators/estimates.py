@@ -18,10 +18,9 @@ from slicecopy.operators.profiles import both_slice_counts
 from slicecopy.operators.reconcile import labels_frame
 from slicecopy.operators.slices import slice_row_counts
 
-# Relative standard deviations of the distinct-count sketches: 0.5% needs
-# 2^16 registers per group (about 40 KB), 1% needs 2^14.
-FINE_RSD = 0.005
-COARSE_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch: 1% needs 2^14
+# registers per group, so the 5% bound on large groups is five deviations.
+SKETCH_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 # Groups with fewer distinct values than this are counted exactly.
 EXACT_BELOW = 1000
@@ -33,7 +32,7 @@ def distinct_estimate(
     col: str,
     name: str,
     *,
-    rsd: float = COARSE_RSD,
+    rsd: float = SKETCH_RSD,
     exact_below: int = EXACT_BELOW,
 ) -> DataFrame:
     """Distinct non-NULL ``col`` per group: a sketch for large groups, exact for small.
@@ -57,7 +56,7 @@ def distinct_estimate(
 
 def approx_distinct_rows_per_indicator(facts: DataFrame) -> DataFrame:
     rows = facts.groupBy("id_pok").agg(F.count(F.lit(1)).alias("rows"))
-    ids = distinct_estimate(facts, ["id_pok"], "id_row", "approx_ids", rsd=FINE_RSD)
+    ids = distinct_estimate(facts, ["id_pok"], "id_row", "approx_ids")
     return rows.join(ids, "id_pok").select("id_pok", "rows", "approx_ids")
 
 

@@ -45,7 +45,7 @@ class MigrationBlocked(RuntimeError):
 
 def audit_store(path: str) -> KeyedTable:
     """The shared audit table, keyed by (table_name, ddate, id_pok, id_oiv)."""
-    return KeyedTable(path, AUDIT, AUDIT_KEY, ("table_name",))
+    return KeyedTable(path, AUDIT, AUDIT_KEY, ("table_name",), range_layout=False)
 
 
 def target_store(path: str, spec: TableSpec) -> KeyedTable:
@@ -135,7 +135,9 @@ def copy_table(
         start = clock()
         if wave_size is None:
             target.upsert(spark, keyed.drop(ROWS), deduplicate=False)
-            audit.upsert(spark, stamp(records, int(clock() - start)), deduplicate=False)
+            audit.upsert(
+                spark, stamp(records, int(clock() - start)), deduplicate=False, touched=_label_filter(spec)
+            )
         else:
             if staging is None:
                 raise ValueError("a wave copy needs a staging folder")
@@ -164,7 +166,6 @@ def _copy_in_waves(
     wave_size: int,
     staging: str,
 ) -> None:
-    date_col = spec.slice_cols[0]
     counts = keyed.groupBy(*spec.slice_cols).agg(F.sum(ROWS).alias("row_count"))
     plan = wave_plan(counts, spec, wave_size).select(*spec.slice_cols, "row_count", "wave").persist()
     (
@@ -177,8 +178,7 @@ def _copy_in_waves(
         .parquet(f"{staging}/rows")
     )
     audit_records(plan, spec, keep=("wave",)).write.mode("overwrite").partitionBy("wave").parquet(f"{staging}/audit")
-    # wave boundaries: one row per wave with its date range, for partition pruning
-    bounds = plan.groupBy("wave").agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).orderBy("wave").collect()
+    waves = plan.agg(F.max("wave")).first()[0] or 0
     staged_rows = spark.read.parquet(f"{staging}/rows")
     staged_audit = spark.read.parquet(f"{staging}/audit")
     # A target or audit that held nothing of this table when the copy began
@@ -186,37 +186,23 @@ def _copy_in_waves(
     fresh_target = not target.exists(spark)
     fresh_audit = not audit.exists(spark) or audit.read(spark).where(F.col("table_name") == spec.label).isEmpty()
     plan.unpersist()
-    for b in bounds:
-        wave_rows = staged_rows.where(F.col("wave") == b["wave"]).drop("wave")
+    for wave in range(1, waves + 1):
+        wave_rows = staged_rows.where(F.col("wave") == wave).drop("wave")
         if fresh_target:
             target.append_new(spark, wave_rows)
         else:
-            touched = _date_range_filter(target, date_col, b["lo"], b["hi"])
-            target.upsert(spark, wave_rows, deduplicate=False, touched=touched)
+            target.upsert(spark, wave_rows, deduplicate=False)
         elapsed = int(clock() - start)
-        wave_audit = stamp(staged_audit.where(F.col("wave") == b["wave"]).drop("wave"), elapsed)
+        wave_audit = stamp(staged_audit.where(F.col("wave") == wave).drop("wave"), elapsed)
         if fresh_audit:
             audit.append_new(spark, wave_audit)
         else:
-            audit.upsert(spark, wave_audit, deduplicate=False, touched=F.col("table_name") == spec.label)
+            audit.upsert(spark, wave_audit, deduplicate=False, touched=_label_filter(spec))
 
 
-def _date_range_filter(target: KeyedTable, date_col: str, lo: int, hi: int):
-    """A partition filter covering slice dates lo..hi of ``target``."""
-    if date_col in target.partition_cols:
-        return F.col(date_col).between(lo, hi)
-    bounds = target.with_derived(
-        target.schema and _dates_frame(target, date_col, lo, hi)
-    ).agg(*[F.min(p).alias(f"lo_{p}") for p in target.partition_cols], *[F.max(p).alias(f"hi_{p}") for p in target.partition_cols]).first()
-    cond = F.lit(True)
-    for p in target.partition_cols:
-        cond = cond & F.col(p).between(bounds[f"lo_{p}"], bounds[f"hi_{p}"])
-    return cond
-
-
-def _dates_frame(target: KeyedTable, date_col: str, lo: int, hi: int) -> DataFrame:
-    spark = SparkSession.getActiveSession()
-    return spark.createDataFrame([(lo,), (hi,)], f"{date_col} int")
+def _label_filter(spec: TableSpec):
+    """The audit partition of one table."""
+    return F.col("table_name") == F.lit(spec.label)
 
 
 @dataclass(frozen=True)

@@ -45,7 +45,13 @@ class NullKeyError(ValueError):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table at ``path`` holding at most one row per ``key_cols``."""
+    """A Parquet table at ``path`` holding at most one row per ``key_cols``.
+
+    With ``range_layout`` (the default) rows are range-partitioned on the key
+    before the write, giving balanced tasks and few files per partition.  A
+    table of aggregate-sized rows, such as an audit with one row per slice,
+    can skip that shuffle and write each task's rows sorted as they are.
+    """
 
     path: str
     schema: StructType
@@ -53,6 +59,7 @@ class KeyedTable:
     partition_cols: tuple[str, ...] = ()
     write_options: dict[str, str] = field(default_factory=dict)
     derived: tuple[tuple[str, str], ...] = ()
+    range_layout: bool = True
 
     @property
     def value_cols(self) -> tuple[str, ...]:
@@ -181,10 +188,11 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> None:
         keys = list(self.key_cols)
+        rows = self.with_derived(rows)
+        if self.range_layout:
+            rows = rows.repartitionByRange(*keys)
         writer = (
-            self.with_derived(rows)
-            .repartitionByRange(*keys)
-            .sortWithinPartitions(*keys)
+            rows.sortWithinPartitions(*keys)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .options(**self.write_options)

@@ -34,7 +34,7 @@ STREAM_AUDIT_KEY = (*AUDIT_KEY, "batch_id")
 
 
 def stream_audit_store(path: str) -> KeyedTable:
-    return KeyedTable(path, STREAM_AUDIT, STREAM_AUDIT_KEY, ("table_name",))
+    return KeyedTable(path, STREAM_AUDIT, STREAM_AUDIT_KEY, ("table_name",), range_layout=False)
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -90,7 +90,12 @@ def upsert_stream(
             records = audit_records(counts, spec).withColumns(
                 {"insert_dur_ms": F.lit(elapsed), "batch_id": F.lit(batch_id).cast("bigint")}
             )
-            audit.upsert(spark, records.select(*STREAM_AUDIT.names), deduplicate=False)
+            audit.upsert(
+                spark,
+                records.select(*STREAM_AUDIT.names),
+                deduplicate=False,
+                touched=F.col("table_name") == F.lit(spec.label),
+            )
         finally:
             keyed.unpersist()
 
