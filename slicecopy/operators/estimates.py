@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicecopy.functions.dates import is_valid_yyyymmdd, month_index
+from slicecopy.functions.joins import join_small
 from slicecopy.functions.ordering import number_rows, previous_in_order
 from slicecopy.functions.quantiles import exact_quantiles
 from slicecopy.operators.profiles import both_slice_counts
@@ -45,7 +46,7 @@ def distinct_estimate(
     est = df.groupBy(*group_cols).agg(F.approx_count_distinct(col, rsd).alias("_est"))
     small = est.where(F.col("_est") < F.lit(int(exact_below * 1.1))).select(*group_cols)
     exact = (
-        df.join(small, group_cols, "left_semi")
+        join_small(df, small, group_cols, "left_semi")
         .groupBy(*group_cols)
         .agg(F.countDistinct(col).alias("_exact"))
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slicecopy.functions.joins import small_side
 from slicecopy.functions.ordering import previous_in_order
 from slicecopy.functions.values import dedupe, keep_first_desc
 from slicecopy.spec import KEY_TABLE, KEYS
@@ -62,9 +63,9 @@ def object_churn(keys: DataFrame) -> DataFrame:
     months = objects.select("ddate").distinct()
     # next month of every month, from "previous month" numbering of the month list
     follows = previous_in_order(months, ["ddate"], ["ddate"], prefix="prev_").where(F.col("prev_ddate").isNotNull())
-    carried = objects.join(follows.withColumnRenamed("ddate", "_next"), objects["ddate"] == F.col("prev_ddate")).select(
-        F.col("_next").alias("ddate"), *OBJECT, F.lit(1).alias("_prev")
-    )
+    # the month list is small: broadcast it so objects are not shuffled by month
+    months_next = small_side(follows.select(F.col("ddate").alias("_next"), F.col("prev_ddate").alias("ddate")))
+    carried = objects.join(months_next, "ddate").select(F.col("_next").alias("ddate"), *OBJECT, F.lit(1).alias("_prev"))
     both = objects.withColumn("_cur", F.lit(1)).join(carried, ["ddate", *OBJECT], "full")
     return (
         both.groupBy("ddate")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slicecopy.functions.joins import join_small
 from slicecopy.functions.ordering import number_rows
 from slicecopy.spec import TableSpec
 
@@ -54,8 +55,8 @@ def allowed_slices(scope: DataFrame, label: str, slice_cols: Sequence[str]) -> D
 
 def restrict_to_slices(df: DataFrame, slices: DataFrame, slice_cols: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose slice is listed in ``slices`` (a semi-join)."""
-    keys = slices.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in slice_cols])
-    return df.join(keys, list(slice_cols), "left_semi")
+    keys = slices.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in slice_cols]).distinct()
+    return join_small(df, keys, slice_cols, "left_semi")
 
 
 def labelled_slice_counts(df: DataFrame, spec: TableSpec, id_name: str = "slice_id") -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slicecopy.functions.joins import join_small
 from slicecopy.functions.values import ROWS, dedupe
 from slicecopy.operators.audit import audit_records, stamp
 from slicecopy.operators.slices import restrict_to_slices, slice_order, with_waves
@@ -169,8 +170,7 @@ def _copy_in_waves(
     counts = keyed.groupBy(*spec.slice_cols).agg(F.sum(ROWS).alias("row_count"))
     plan = wave_plan(counts, spec, wave_size).select(*spec.slice_cols, "row_count", "wave").persist()
     (
-        keyed.drop(ROWS)
-        .join(plan.select(*spec.slice_cols, "wave"), list(spec.slice_cols))
+        join_small(keyed.drop(ROWS), plan.select(*spec.slice_cols, "wave"), spec.slice_cols)
         .repartitionByRange(*spec.key_cols)
         .sortWithinPartitions(*spec.key_cols)
         .write.mode("overwrite")

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from slicecopy.functions.joins import join_small
 from slicecopy.functions.values import dedupe
 from slicecopy.workspace import path_exists
 
@@ -153,7 +154,7 @@ class KeyedTable:
                     new, cached = new.persist(), True
                     scope = self._touched_filter(new)
                 if isinstance(scope, DataFrame):
-                    old = old.join(scope, list(self.partition_cols), "left_semi")
+                    old = join_small(old, scope, self.partition_cols, "left_semi")
                 else:
                     old = old.where(scope)
             old = old.select(*self.schema.names)
