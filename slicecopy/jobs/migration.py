@@ -17,6 +17,7 @@ from slicecopy.plans.migrate import (
     copy_table,
     migrate,
     require_valid,
+    staged_waves,
     target_store,
     validation_report,
 )
@@ -140,10 +141,10 @@ def wave_copy_facts(spark: SparkSession, folder: str, wave_size: int = 50) -> Da
     audit = audit_store(f"{work}/t_data_stats")
     require_valid([TableCopy(FACTS, source, target)])
     copy_table(spark, FACTS, source, target, audit, wave_size=wave_size, staging=f"{work}/staging")
-    waves = spark.read.parquet(f"{work}/staging/audit").select("ddate", "id_pok", "wave")
+    waves = staged_waves(spark, f"{work}/staging")
     return (
         audit.read(spark)
-        .join(waves, ["ddate", "id_pok"])
+        .join(waves, ["table_name", "ddate", "id_pok", "id_oiv"])
         .select("table_name", "ddate", "id_pok", "id_oiv", "row_count", "wave", "insert_dur_ms")
     )
 

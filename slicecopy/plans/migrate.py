@@ -135,14 +135,15 @@ def copy_table(
         records = audit_records(counts, spec)
         start = clock()
         if wave_size is None:
-            target.upsert(spark, keyed.drop(ROWS), deduplicate=False)
+            touched = target.touched_filter(counts) if target.exists(spark) and target.partition_cols else None
+            target.upsert(spark, keyed.drop(ROWS), deduplicate=False, touched=touched)
             audit.upsert(
                 spark, stamp(records, int(clock() - start)), deduplicate=False, touched=_label_filter(spec)
             )
         else:
             if staging is None:
                 raise ValueError("a wave copy needs a staging folder")
-            _copy_in_waves(spark, spec, keyed, records, target, audit, clock, start, wave_size, staging)
+            _copy_in_waves(spark, spec, keyed, target, audit, clock, start, wave_size, staging)
     finally:
         keyed.unpersist()
     written = audit.read(spark).where(F.col("table_name") == spec.label)
@@ -159,7 +160,6 @@ def _copy_in_waves(
     spark: SparkSession,
     spec: TableSpec,
     keyed: DataFrame,
-    records: DataFrame,
     target: KeyedTable,
     audit: KeyedTable,
     clock: Clock,
@@ -177,10 +177,10 @@ def _copy_in_waves(
         .partitionBy("wave")
         .parquet(f"{staging}/rows")
     )
-    audit_records(plan, spec, keep=("wave",)).write.mode("overwrite").partitionBy("wave").parquet(f"{staging}/audit")
+    audit_records(plan, spec, keep=("wave",)).write.mode("overwrite").partitionBy("wave").parquet(_staged_audit(staging))
     waves = plan.agg(F.max("wave")).first()[0] or 0
     staged_rows = spark.read.parquet(f"{staging}/rows")
-    staged_audit = spark.read.parquet(f"{staging}/audit")
+    staged_audit = spark.read.parquet(_staged_audit(staging))
     # A target or audit that held nothing of this table when the copy began
     # only ever receives slices no earlier wave wrote, so waves can append.
     fresh_target = not target.exists(spark)
@@ -200,6 +200,15 @@ def _copy_in_waves(
             audit.upsert(spark, wave_audit, deduplicate=False, touched=_label_filter(spec))
 
 
+def _staged_audit(staging: str) -> str:
+    return f"{staging}/audit"
+
+
+def staged_waves(spark: SparkSession, staging: str) -> DataFrame:
+    """The wave plan of a wave copy that staged under ``staging``: audit key columns and wave."""
+    return spark.read.parquet(_staged_audit(staging)).select("table_name", "ddate", "id_pok", "id_oiv", "wave")
+
+
 def _label_filter(spec: TableSpec):
     """The audit partition of one table."""
     return F.col("table_name") == F.lit(spec.label)

@@ -101,10 +101,12 @@ class KeyedTable:
             cols.append(c.cast(self.schema[name].dataType).alias(name))
         return df.select(*cols)
 
-    def _touched_filter(self, rows: DataFrame) -> Column | DataFrame:
+    def touched_filter(self, rows: DataFrame) -> Column | DataFrame:
         """A filter selecting the stored partitions that ``rows`` writes to.
 
-        The distinct partition values are bounded by the table's partition
+        ``rows`` needs only the columns the partition values derive from, so a
+        caller can pass a per-slice summary instead of the data.  The distinct
+        partition values are bounded by the table's partition
         count; when there are few they become a literal filter, which prunes
         the file listing itself.  Otherwise a semi-join does the pruning.
         """
@@ -152,7 +154,7 @@ class KeyedTable:
                 scope = touched
                 if scope is None:
                     new, cached = new.persist(), True
-                    scope = self._touched_filter(new)
+                    scope = self.touched_filter(new)
                 if isinstance(scope, DataFrame):
                     old = join_small(old, scope, self.partition_cols, "left_semi")
                 else:

@@ -203,3 +203,13 @@ def test_null_primary_key_is_rejected_by_the_sink(spark, work):
     bad = facts(spark, [(20240101, 1, None, "x")]).withColumnRenamed("VAL", "sval")
     with pytest.raises(Exception, match="NULL in primary-key column id_row"):
         store.upsert(spark, bad)
+
+
+def test_connector_table_passes_format_options_and_mode(spark, work):
+    from slicecopy.sinks.keyed import ConnectorTable
+
+    store = ConnectorTable("parquet", {"path": f"{work}/c"}, ("ddate", "id_pok", "id_row"), ("sval",))
+    rows = facts(spark, [(20240101, 1, "a", "x"), (20240101, 1, "a", "y")]).withColumnRenamed("VAL", "sval")
+    rows = rows.toDF("ddate", "id_pok", "id_row", "sval")
+    store.upsert(spark, rows)
+    assert [tuple(r) for r in store.read(spark).collect()] == [(20240101, 1, "a", "y")]
