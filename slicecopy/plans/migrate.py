@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from slicecopy.functions.joins import join_small
 from slicecopy.functions.values import ROWS, dedupe
 from slicecopy.operators.audit import audit_records, stamp
-from slicecopy.operators.slices import restrict_to_slices, slice_order, with_waves
+from slicecopy.operators.slices import restrict_to_slices, slice_order, slice_row_counts, with_waves
 from slicecopy.sinks.keyed import KeyedTable
 from slicecopy.sources.tables import bind, to_target
 from slicecopy.spec import AUDIT, AUDIT_KEY, TableSpec
@@ -121,34 +121,52 @@ def copy_table(
     wave_size: int | None = None,
     slices: DataFrame | None = None,
     staging: str | None = None,
+    snapshot: bool = False,
 ) -> DataFrame:
     """Copy every slice of ``source`` (or those in ``slices``) into ``target``.
 
     Returns this run's audit rows as read back from ``audit``.  With a
     ``wave_size`` the deduplicated rows are staged once to ``staging``
     (partitioned by wave) so each wave reads only its own rows.
+
+    Slice counts come from a separate aggregate that reads only the slice
+    columns, which for immutable files is far cheaper than caching the data.
+    For a live source (e.g. JDBC) pass ``snapshot=True``: the reduction then
+    counts rows per key in the same aggregation and is cached, so the counts
+    describe exactly the rows written.
     """
     rows = prepare(spec, source, slices)
-    keyed = dedupe(rows, spec.key_cols, spec.value_cols, count_rows=True).persist(StorageLevel.MEMORY_AND_DISK)
+    if snapshot:
+        with_counts = dedupe(rows, spec.key_cols, spec.value_cols, count_rows=True).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        keyed = with_counts.drop(ROWS)
+        counts = with_counts.groupBy(*spec.slice_cols).agg(F.sum(ROWS).cast("bigint").alias("row_count"))
+    else:
+        with_counts = None
+        keyed = dedupe(rows, spec.key_cols, spec.value_cols)
+        counts = slice_row_counts(rows, spec.slice_cols)
+    counts = counts.persist()
     try:
-        counts = keyed.groupBy(*spec.slice_cols).agg(F.sum(ROWS).alias("row_count"))
         records = audit_records(counts, spec)
         start = clock()
         if wave_size is None:
             touched = target.touched_filter(counts) if target.exists(spark) and target.partition_cols else None
-            target.upsert(spark, keyed.drop(ROWS), deduplicate=False, touched=touched)
+            target.upsert(spark, keyed, deduplicate=False, touched=touched)
             audit.upsert(
                 spark, stamp(records, int(clock() - start)), deduplicate=False, touched=_label_filter(spec)
             )
         else:
             if staging is None:
                 raise ValueError("a wave copy needs a staging folder")
-            _copy_in_waves(spark, spec, keyed, target, audit, clock, start, wave_size, staging)
+            _copy_in_waves(spark, spec, keyed, counts, target, audit, clock, start, wave_size, staging)
+        run_keys = records.select(*AUDIT_KEY)
+        written = audit.read(spark).where(F.col("table_name") == spec.label)
+        return join_small(written, run_keys, AUDIT_KEY, "left_semi")
     finally:
-        keyed.unpersist()
-    written = audit.read(spark).where(F.col("table_name") == spec.label)
-    run_keys = audit_records(counts, spec).select(*AUDIT_KEY)
-    return written.join(run_keys, list(AUDIT_KEY), "left_semi")
+        counts.unpersist()
+        if with_counts is not None:
+            with_counts.unpersist()
 
 
 def wave_plan(counts: DataFrame, spec: TableSpec, wave_size: int) -> DataFrame:
@@ -160,6 +178,7 @@ def _copy_in_waves(
     spark: SparkSession,
     spec: TableSpec,
     keyed: DataFrame,
+    counts: DataFrame,
     target: KeyedTable,
     audit: KeyedTable,
     clock: Clock,
@@ -167,10 +186,9 @@ def _copy_in_waves(
     wave_size: int,
     staging: str,
 ) -> None:
-    counts = keyed.groupBy(*spec.slice_cols).agg(F.sum(ROWS).alias("row_count"))
     plan = wave_plan(counts, spec, wave_size).select(*spec.slice_cols, "row_count", "wave").persist()
     (
-        join_small(keyed.drop(ROWS), plan.select(*spec.slice_cols, "wave"), spec.slice_cols)
+        join_small(keyed, plan.select(*spec.slice_cols, "wave"), spec.slice_cols)
         .repartitionByRange(*spec.key_cols)
         .sortWithinPartitions(*spec.key_cols)
         .write.mode("overwrite")

@@ -1,7 +1,5 @@
 """Physical plans: pushed filters, pruned columns, no Python in the hot path."""
 
-from pyspark.sql import functions as F
-
 from slicecopy.jobs import common, slices
 from slicecopy.operators.transforms import slice_filter
 
@@ -37,4 +35,3 @@ def test_no_python_udfs_in_jobs(spark, small):
     for df in (profiles.fact_value_profile(spark, small), reconcile.slice_checksums(spark, small)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-        assert F is not None
