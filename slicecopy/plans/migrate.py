@@ -49,8 +49,16 @@ def audit_store(path: str) -> KeyedTable:
     return KeyedTable(path, AUDIT, AUDIT_KEY, ("table_name",), range_layout=False)
 
 
-def target_store(path: str, spec: TableSpec) -> KeyedTable:
-    """A keyed target laid out by slice: partitioned on (a bucket of) the slice date."""
+def target_store(path: str, spec: TableSpec, *, by_date: bool = False) -> KeyedTable:
+    """A keyed target laid out by slice: partitioned on (a bucket of) the slice date.
+
+    The spec's default layout suits its data (months for daily facts).  With
+    ``by_date`` the target is partitioned on the slice date itself, so an
+    upsert rewrites only the dates it touches; that pays off when each date
+    holds many files' worth of rows.
+    """
+    if by_date:
+        return KeyedTable(path, spec.target_schema, spec.key_cols, spec.slice_cols[:1])
     return KeyedTable(path, spec.target_schema, spec.key_cols, spec.partition_cols, derived=spec.derived_partitions)
 
 
