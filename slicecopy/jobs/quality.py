@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from slicecopy.functions.values import dedupe
 from slicecopy.jobs import common
 from slicecopy.jobs.migration import COPY_KEYS_SQL
-from slicecopy.jobs.sql import valid_date
+from slicecopy.jobs.sql import WHITE_CLASS, valid_date
 from slicecopy.operators import history, quality
 from slicecopy.spec import FACT_SOURCE
 from slicecopy.workspace import run_dir
@@ -109,6 +109,46 @@ FROM t_keys WHERE ID_ORG IS NOT NULL GROUP BY ID_ORG HAVING count(DISTINCT ID_OI
 """
 
 
+_NUMBER = "-?[0-9]+|-?[0-9]+\\.[0-9]+|-?[0-9]+,[0-9]+|-?[0-9]+(\\.[0-9]+)?[eE][+-]?[0-9]+"
+
+FACT_VALUE_FORMS_SQL = f"""
+SELECT ID_POK AS id_pok, CASE
+  WHEN VAL IS NULL THEN 'null'
+  WHEN regexp_full_match(VAL, '{WHITE_CLASS}*') THEN 'blank'
+  WHEN regexp_full_match(VAL, '-?[0-9]+') THEN 'integer'
+  WHEN regexp_full_match(VAL, '-?[0-9]+\\.[0-9]+') THEN 'decimal_point'
+  WHEN regexp_full_match(VAL, '-?[0-9]+,[0-9]+') THEN 'decimal_comma'
+  WHEN regexp_full_match(VAL, '-?[0-9]+(\\.[0-9]+)?[eE][+-]?[0-9]+') THEN 'exponent'
+  WHEN regexp_full_match(regexp_replace(VAL, '^{WHITE_CLASS}+|{WHITE_CLASS}+$', '', 'g'), '{_NUMBER}') THEN 'padded_number'
+  WHEN length(VAL) > 1000 THEN 'long_text'
+  ELSE 'text' END AS form, count(*) AS rows
+FROM t_data GROUP BY 1, 2
+"""
+
+ROW_ID_NEAR_DUPLICATES_SQL = f"""
+WITH s AS (SELECT DISTINCT DDATE AS ddate, ID_POK AS id_pok, ID_ROW AS id_row FROM t_data),
+n AS (SELECT ddate, id_pok, id_row,
+             regexp_replace(id_row, '^{WHITE_CLASS}+|{WHITE_CLASS}+$', '', 'g') AS t FROM s),
+z AS (SELECT ddate, id_pok, id_row,
+             CASE WHEN regexp_replace(t, '^0+', '') = '' AND t <> '' THEN '0' ELSE regexp_replace(t, '^0+', '') END AS norm_id
+      FROM n)
+SELECT z.ddate, z.id_pok, z.norm_id, count(*) AS spellings, sum(c.n) AS rows
+FROM z JOIN (SELECT DDATE, ID_POK, ID_ROW, count(*) AS n FROM t_data GROUP BY 1, 2, 3) c
+  ON c.DDATE = z.ddate AND c.ID_POK = z.id_pok AND c.ID_ROW = z.id_row
+GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+
+def fact_value_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """How fact values are written per indicator: numbers, padded numbers, text, blanks, NULLs."""
+    return quality.value_forms(common.facts(spark, folder))
+
+
+def row_id_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Row ids of one slice that become equal without edge blanks and leading zeros."""
+    return quality.row_id_near_duplicates(common.facts(spark, folder))
+
+
 def duplicate_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact keys held by several source rows, with how their values disagree."""
     return quality.duplicate_keys(common.facts(spark, folder))

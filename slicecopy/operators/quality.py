@@ -79,3 +79,45 @@ def classify_fact_rows(facts: DataFrame) -> DataFrame:
     joined = tagged.join(winners, list(FACT_KEY), "left")
     reason = F.when(~good, F.lit("bad_date")).when(F.col("_rid") != F.col("_kept"), F.lit("repeated_key"))
     return joined.select(*facts.columns, reason.alias("reason"))
+
+
+# Forms of a value's text, tested in this order; the first that matches wins.
+NUMBER_FORMS = (
+    ("integer", r"-?[0-9]+"),
+    ("decimal_point", r"-?[0-9]+\.[0-9]+"),
+    ("decimal_comma", r"-?[0-9]+,[0-9]+"),
+    ("exponent", r"-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+"),
+)
+LONG_TEXT_CHARS = 1000
+
+
+def value_form(c):
+    """null, blank, a number form, padded_number, long_text or text."""
+    trimmed = F.regexp_replace(c, r"(?U)\A\s+|\s+\z", "")
+    expr = F.when(c.isNull(), F.lit("null")).when(c.rlike(r"(?U)\A\s*\z"), F.lit("blank"))
+    for name, pattern in NUMBER_FORMS:
+        expr = expr.when(c.rlike(rf"\A{pattern}\z"), F.lit(name))
+    any_number = "|".join(p for _, p in NUMBER_FORMS)
+    expr = expr.when(trimmed.rlike(rf"\A({any_number})\z"), F.lit("padded_number"))
+    return expr.when(F.length(c) > LONG_TEXT_CHARS, F.lit("long_text")).otherwise(F.lit("text"))
+
+
+def value_forms(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("id_pok", value_form(F.col("val")).alias("form")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def normalized_row_id(c):
+    """Row id without edge white space and leading zeros ('0' stays '0')."""
+    trimmed = F.regexp_replace(c, r"(?U)\A\s+|\s+\z", "")
+    stripped = F.regexp_replace(trimmed, r"\A0+", "")
+    return F.when((stripped == "") & (trimmed != ""), F.lit("0")).otherwise(stripped)
+
+
+def row_id_near_duplicates(facts: DataFrame) -> DataFrame:
+    """Slices holding several spellings of one normalized row id."""
+    per_spelling = facts.groupBy("ddate", "id_pok", "id_row").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_spelling.groupBy("ddate", "id_pok", normalized_row_id(F.col("id_row")).alias("norm_id"))
+        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("_n").cast("bigint").alias("rows"))
+        .where(F.col("spellings") > 1)
+    )

@@ -119,3 +119,25 @@ def test_wave_copy_numbers_waves_and_matches_plain_copy(spark, tmp_path):
     assert per_wave == sorted(per_wave)
     plain = sorted(tuple(r) for r in migration.copy_facts(spark, str(tmp_path)).collect())
     assert len(plain) == len({r[:3] for r in rows})
+
+
+def test_row_id_near_duplicates_on_made_up_ids(spark):
+    from slicecopy.operators.quality import row_id_near_duplicates
+
+    # made-up ids: padded, blank-edged and plain spellings of the same number
+    rows = [(1, 1, "42", "a"), (1, 1, "000042", "b"), (1, 1, "42 ", "c"), (1, 1, "42", "d"),
+            (1, 1, "0", "e"), (1, 1, "000", "f"), (1, 2, "42", "g"), (1, 1, "7", "h")]
+    df = spark.createDataFrame(rows, "ddate INT, id_pok INT, id_row STRING, val STRING")
+    got = sorted(tuple(r) for r in row_id_near_duplicates(df).collect())
+    assert got == [(1, 1, "0", 2, 2), (1, 1, "42", 3, 4)]
+
+
+def test_value_forms_on_made_up_values(spark):
+    from slicecopy.operators.quality import value_forms
+
+    # made-up renderings of values
+    vals = ["12", "-1.5", "1234,5", "1.234E+03", " 12.5 ", "n/a", "", "  ", None, "x" * 1001, "Привет"]
+    df = spark.createDataFrame([(1, v) for v in vals], "id_pok INT, val STRING")
+    got = {r["form"]: r["rows"] for r in value_forms(df).collect()}
+    assert got == {"integer": 1, "decimal_point": 1, "decimal_comma": 1, "exponent": 1, "padded_number": 1,
+                   "text": 2, "blank": 2, "null": 1, "long_text": 1}
