@@ -76,8 +76,12 @@ class TableCopy:
 
 
 def validation_report(spec: TableSpec, source: DataFrame) -> DataFrame:
-    """(table_name, check, bad_rows, passed) for NULL slice keys and row ids."""
+    """(table_name, check, bad_rows, passed) for NULL slice keys and row ids.
+
+    The source is bound to its record first, so stored names may differ in case.
+    """
     date_col, id_col = spec.slice_cols
+    source = bind(source, spec.source_schema).select(date_col, id_col, spec.sort_col)
     counts = source.agg(
         F.sum(F.when(F.col(date_col).isNull() | F.col(id_col).isNull(), 1).otherwise(0)).alias("null_slice_key"),
         F.sum(F.when(F.col(spec.sort_col).isNull(), 1).otherwise(0)).alias("null_row_id"),
