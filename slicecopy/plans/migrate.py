@@ -172,9 +172,11 @@ def copy_table(
             if staging is None:
                 raise ValueError("a wave copy needs a staging folder")
             _copy_in_waves(spark, spec, keyed, counts, target, audit, clock, start, wave_size, staging)
+        # the run's audit keys are one row per slice; adaptive execution
+        # broadcasts them at run time when they are small
         run_keys = records.select(*AUDIT_KEY)
         written = audit.read(spark).where(F.col("table_name") == spec.label)
-        return join_small(written, run_keys, AUDIT_KEY, "left_semi")
+        return written.join(run_keys, list(AUDIT_KEY), "left_semi")
     finally:
         counts.unpersist()
         if with_counts is not None:

@@ -112,9 +112,10 @@ class KeyedTable:
         """
         parts = list(self.partition_cols)
         distinct = self.with_derived(rows).select(*parts).distinct()
-        if distinct.count() > MAX_LITERAL_PARTITIONS:
-            return distinct
+        # one value per partition of the table: bounded by its folder count
         values = distinct.collect()
+        if len(values) > MAX_LITERAL_PARTITIONS:
+            return distinct
         if not values:
             return F.lit(False)
         if len(parts) == 1:

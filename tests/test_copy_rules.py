@@ -4,6 +4,8 @@ import glob
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from slicecopy.plans.migrate import (
@@ -213,3 +215,51 @@ def test_connector_table_passes_format_options_and_mode(spark, work):
     rows = rows.toDF("ddate", "id_pok", "id_row", "sval")
     store.upsert(spark, rows)
     assert [tuple(r) for r in store.read(spark).collect()] == [(20240101, 1, "a", "y")]
+
+
+_fact_rows = st.lists(
+    st.tuples(
+        st.sampled_from([20240101, 20240102, 20230229]),
+        st.integers(0, 3),
+        st.sampled_from(["1", "10", "2", "2 ", "R000000000001", ""]),
+        st.one_of(st.none(), st.sampled_from(["x", "y", " 1,5", "Ω"])),
+    ),
+    max_size=25,
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(_fact_rows)
+def test_audit_counts_sum_to_source_rows(spark, tmp_path_factory, rows):
+    work = str(tmp_path_factory.mktemp("prop"))
+    target, audit = target_store(f"{work}/t", FACTS), audit_store(f"{work}/a")
+    copy_table(spark, FACTS, facts(spark, rows), target, audit)
+    counted = audit.read(spark).groupBy().sum("row_count").first()[0] or 0
+    assert counted == len(rows)
+    assert target.read(spark).count() == len({r[:3] for r in rows})
+
+
+def _jobs_of(spark, group, fn):
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        fn()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_job_count_does_not_grow_with_slices(spark, work):
+    few = facts(spark, [(20240101, p, "a", "x") for p in range(2)])
+    many = facts(spark, [(20240101 + d, p, "a", "x") for d in range(20) for p in range(10)])
+    counts = []
+    for i, src in enumerate((few, many)):
+        counts.append(
+            _jobs_of(
+                spark,
+                f"copy-{i}",
+                lambda src=src, i=i: copy_table(
+                    spark, FACTS, src, target_store(f"{work}/t{i}", FACTS), audit_store(f"{work}/a{i}")
+                ),
+            )
+        )
+    assert counts[0] == counts[1]
