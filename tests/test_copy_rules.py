@@ -263,3 +263,14 @@ def test_job_count_does_not_grow_with_slices(spark, work):
             )
         )
     assert counts[0] == counts[1]
+
+
+def test_date_layout_stores_the_same_rows(spark, work):
+    rows = [(20240100 + d, p, str(i), f"v{i}") for d in (1, 2, 31) for p in (0, 3) for i in range(3)]
+    src = facts(spark, rows)
+    stores = [target_store(f"{work}/m", FACTS), target_store(f"{work}/d", FACTS, by_date=True)]
+    for i, store in enumerate(stores):
+        copy_table(spark, FACTS, src, store, audit_store(f"{work}/a{i}"))
+        copy_table(spark, FACTS, facts(spark, [(20240102, 3, "0", None)]), store, audit_store(f"{work}/a{i}"))
+    assert stored(spark, stores[0]) == stored(spark, stores[1])
+    assert sorted(glob.glob(f"{work}/d/ddate=*")) == [f"{work}/d/ddate={d}" for d in (20240101, 20240102, 20240131)]
