@@ -213,7 +213,8 @@ class ConnectorTable:
     Stores with native upsert (for example a wide-column store addressed by
     keyspace and table) take appended rows as writes by primary key, so the
     rows are only deduplicated and passed on with the given format, options
-    and mode.
+    and mode.  It offers the same calls as :class:`KeyedTable`, so copies,
+    waves and audits run unchanged against it.
     """
 
     format: str
@@ -221,11 +222,29 @@ class ConnectorTable:
     key_cols: tuple[str, ...]
     value_cols: tuple[str, ...]
     mode: str = "append"
+    partition_cols: tuple[str, ...] = ()
+
+    def exists(self, spark: SparkSession) -> bool:
+        return True
+
+    def touched_filter(self, rows: DataFrame) -> None:
+        return None
 
-    def upsert(self, spark: SparkSession, rows: DataFrame, *, deduplicate: bool = True) -> None:
-        out = dedupe(rows, self.key_cols, self.value_cols) if deduplicate else rows
+    def upsert(
+        self,
+        spark: SparkSession,
+        rows: DataFrame,
+        *,
+        deduplicate: bool = True,
+        touched: Column | None = None,
+    ) -> None:
+        cols = [*self.key_cols, *self.value_cols]
+        out = dedupe(rows, self.key_cols, self.value_cols) if deduplicate else rows.select(*cols)
         out.write.format(self.format).options(**self.options).mode(self.mode).save()
 
+    def append_new(self, spark: SparkSession, rows: DataFrame) -> None:
+        self.upsert(spark, rows, deduplicate=False)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self.format).options(**self.options).load()
 

@@ -95,6 +95,47 @@ def read_jdbc_typed(
     return bind(df, record)
 
 
+def column_bounds(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str,
+    properties: dict[str, str] | None = None,
+    quote: str = '"',
+) -> tuple[int, int] | None:
+    """(min, max) of an integer column, computed by the source database."""
+    ident = quote_identifier(column, quote)
+    query = f"(SELECT MIN({ident}) AS lo, MAX({ident}) AS hi FROM {table}) b"
+    row = spark.read.jdbc(url, query, properties={**(properties or {})}).first()
+    if row is None or row[0] is None:
+        return None
+    return int(row[0]), int(row[1])
+
+
+def read_table_in_ranges(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    record: StructType,
+    properties: dict[str, str] | None = None,
+    *,
+    column: str = "ddate",
+    parts: int = 8,
+    fetch_size: int = DEFAULT_FETCH_SIZE,
+    quote: str = '"',
+) -> DataFrame:
+    """A whole table read in ``parts`` parallel ranges of ``column``.
+
+    The ranges are disjoint and cover [min, max]; one more predicate takes the
+    rows where the column is NULL, so every row is read exactly once (a NULL
+    slice key is then reported by the pre-copy checks, not lost).
+    """
+    bounds = column_bounds(spark, url, table, column, properties, quote)
+    predicates = [] if bounds is None else range_predicates_sql(column, bounds[0], bounds[1], parts, quote)
+    predicates.append(f"{quote_identifier(column, quote)} IS NULL")
+    return read_jdbc_typed(spark, url, table, record, predicates, properties, fetch_size=fetch_size)
+
+
 def read_range(df: DataFrame, column: str, lo: int, hi: int, parts: int = 1) -> DataFrame:
     """Rows of a DataFrame source with ``lo <= column <= hi``.
 

@@ -274,3 +274,22 @@ def test_date_layout_stores_the_same_rows(spark, work):
         copy_table(spark, FACTS, facts(spark, [(20240102, 3, "0", None)]), store, audit_store(f"{work}/a{i}"))
     assert stored(spark, stores[0]) == stored(spark, stores[1])
     assert sorted(glob.glob(f"{work}/d/ddate=*")) == [f"{work}/d/ddate={d}" for d in (20240101, 20240102, 20240131)]
+
+
+def test_copy_runs_against_a_connector_target(spark, work):
+    from slicecopy.sinks.keyed import ConnectorTable
+
+    target = ConnectorTable("parquet", {"path": f"{work}/c"}, FACTS.key_cols, FACTS.value_cols)
+    src = facts(spark, [(20240101, 1, "a", "x"), (20240101, 1, "a", "y"), (20240102, 2, "b", None)])
+    audit = migrate(spark, [TableCopy(FACTS, src, target)], audit_store(f"{work}/a")).audit
+    assert sorted(tuple(r) for r in target.read(spark).collect()) == [
+        (20240101, 1, "a", "y"), (20240102, 2, "b", None)
+    ]
+    assert sorted((r["ddate"], r["row_count"]) for r in audit.collect()) == [(20240101, 2), (20240102, 1)]
+
+
+def test_jdbc_predicates_cover_nulls_once():
+    from slicecopy.sources.jdbc import range_predicates_sql
+
+    preds = range_predicates_sql("ddate", 20240101, 20240131, 4) + ['"ddate" IS NULL']
+    assert len(preds) == 5 and preds[0].startswith('"ddate" >= 20240101')
