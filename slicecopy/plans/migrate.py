@@ -260,12 +260,14 @@ def migrate(
     clock: Clock = wall_clock_ms,
     wave_size: int | None = None,
     staging: str | None = None,
+    snapshot: bool = False,
 ) -> MigrationResult:
     """Check every source, then copy the tables in the given order.
 
     All slice lists are checked for NULL keys before the first write; the
     tables are copied one after another, each with its own elapsed-time origin.
-    Returns the audit table read back and the total run time in seconds.
+    ``snapshot`` is for live sources (see :func:`copy_table`).  Returns the
+    audit table read back and the total run time in seconds.
     """
     began = time.monotonic()
     require_valid(tables)
@@ -280,6 +282,7 @@ def migrate(
             wave_size=wave_size,
             slices=t.slices,
             staging=None if staging is None else f"{staging}/{i}-{t.spec.label.lower()}",
+            snapshot=snapshot,
         )
     return MigrationResult(audit.read(spark), time.monotonic() - began)
 

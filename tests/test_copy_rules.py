@@ -293,3 +293,11 @@ def test_jdbc_predicates_cover_nulls_once():
 
     preds = range_predicates_sql("ddate", 20240101, 20240131, 4) + ['"ddate" IS NULL']
     assert len(preds) == 5 and preds[0].startswith('"ddate" >= 20240101')
+
+
+def test_snapshot_copy_counts_the_rows_it_writes(spark, work):
+    src = facts(spark, [(20240101, 1, "a", "x"), (20240101, 1, "a", None), (20240101, 2, "b", "z")])
+    target, audit = target_store(f"{work}/t", FACTS), audit_store(f"{work}/a")
+    migrate(spark, [TableCopy(FACTS, src, target)], audit, snapshot=True)
+    assert sorted((r["id_pok"], r["row_count"]) for r in audit.read(spark).collect()) == [(1, 2), (2, 1)]
+    assert stored(spark, target) == [(20240101, 1, "a", "x"), (20240101, 2, "b", "z")]
