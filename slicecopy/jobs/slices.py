@@ -131,7 +131,8 @@ def sort_within_slice(spark: SparkSession, folder: str) -> DataFrame:
         .write.partitionBy("ddate_month")
         .parquet(f"{work}/sorted")
     )
-    return spark.read.parquet(f"{work}/sorted").select("ddate", "id_pok", "id_row", "row_pos")
+    schema = "ddate INT, id_pok INT, id_row STRING, row_pos INT, ddate_month INT"
+    return spark.read.schema(schema).parquet(f"{work}/sorted").select("ddate", "id_pok", "id_row", "row_pos")
 
 
 def slice_filter(spark: SparkSession, folder: str, ddate: int | None = None, id_pok: int | None = None) -> DataFrame:

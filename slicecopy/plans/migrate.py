@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from slicecopy.functions.joins import join_small
 from slicecopy.functions.values import ROWS, dedupe
@@ -211,13 +212,15 @@ def _copy_in_waves(
     )
     audit_records(plan, spec, keep=("wave",)).write.mode("overwrite").partitionBy("wave").parquet(_staged_audit(staging))
     waves = plan.agg(F.max("wave")).first()[0] or 0
+    plan.unpersist()
+    if waves == 0:
+        return
     staged_rows = spark.read.parquet(f"{staging}/rows")
     staged_audit = spark.read.parquet(_staged_audit(staging))
     # A target or audit that held nothing of this table when the copy began
     # only ever receives slices no earlier wave wrote, so waves can append.
     fresh_target = not target.exists(spark)
     fresh_audit = not audit.exists(spark) or audit.read(spark).where(F.col("table_name") == spec.label).isEmpty()
-    plan.unpersist()
     for wave in range(1, waves + 1):
         wave_rows = staged_rows.where(F.col("wave") == wave).drop("wave")
         if fresh_target:
@@ -238,7 +241,8 @@ def _staged_audit(staging: str) -> str:
 
 def staged_waves(spark: SparkSession, staging: str) -> DataFrame:
     """The wave plan of a wave copy that staged under ``staging``: audit key columns and wave."""
-    return spark.read.parquet(_staged_audit(staging)).select("table_name", "ddate", "id_pok", "id_oiv", "wave")
+    schema = StructType(list(AUDIT.fields)[:5] + [StructField("wave", IntegerType())])
+    return spark.read.schema(schema).parquet(_staged_audit(staging)).select("table_name", "ddate", "id_pok", "id_oiv", "wave")
 
 
 def _label_filter(spec: TableSpec):
