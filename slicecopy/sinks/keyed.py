@@ -27,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -146,26 +147,25 @@ class KeyedTable:
         if deduplicate:
             new = dedupe(new, self.key_cols, self.value_cols)
         new = self._checked(new)
-        cached = False
-        if self.exists(spark):
-            if not self.partition_cols:
-                raise ValueError("an in-place upsert needs partition columns to overwrite dynamically")
+        if not self.exists(spark):
+            self._write(new)
+            return
+        if not self.partition_cols:
+            raise ValueError("an in-place upsert needs partition columns to overwrite dynamically")
+        # The new rows are used twice (their keys remove stored rows, then they
+        # are added); caching them keeps the source from being read twice.
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            scope = touched if touched is not None else self.touched_filter(new)
             old = self.read_stored(spark)
-            if self.partition_cols:
-                scope = touched
-                if scope is None:
-                    new, cached = new.persist(), True
-                    scope = self.touched_filter(new)
-                if isinstance(scope, DataFrame):
-                    old = join_small(old, scope, self.partition_cols, "left_semi")
-                else:
-                    old = old.where(scope)
+            if isinstance(scope, DataFrame):
+                old = join_small(old, scope, self.partition_cols, "left_semi")
+            else:
+                old = old.where(scope)
             old = old.select(*self.schema.names)
             kept = old.join(new.select(*self.key_cols), list(self.key_cols), "left_anti")
             self._write(kept.unionByName(new))
-        else:
-            self._write(new)
-        if cached:
+        finally:
             new.unpersist()
 
     def append_new(self, spark: SparkSession, rows: DataFrame) -> None:
