@@ -113,3 +113,13 @@ def previous_in_order(
         *[F.col(c).alias(f"{prefix}{c}") for c in value_cols],
     )
     return numbered.join(prev, [*group_cols, "_ord_pos"], "left").drop("_ord_pos")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once and keep it in the checkpoint folder.
+
+    Used for aggregates that a job reads twice (for example a total collected
+    on the driver and the rows themselves), so the source is not scanned again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from slicecopy.functions.dates import is_valid_yyyymmdd, month_index
 from slicecopy.functions.joins import join_small
-from slicecopy.functions.ordering import number_rows, previous_in_order
+from slicecopy.functions.ordering import materialize, number_rows, previous_in_order
 from slicecopy.functions.quantiles import exact_quantiles
 from slicecopy.operators.profiles import both_slice_counts
 from slicecopy.operators.reconcile import labels_frame
@@ -43,7 +43,7 @@ def distinct_estimate(
     exactly in a second pass restricted to those groups; the list of small
     groups is itself small.
     """
-    est = df.groupBy(*group_cols).agg(F.approx_count_distinct(col, rsd).alias("_est"))
+    est = materialize(df.groupBy(*group_cols).agg(F.approx_count_distinct(col, rsd).alias("_est")))
     small = est.where(F.col("_est") < F.lit(int(exact_below * 1.1))).select(*group_cols)
     exact = (
         join_small(df, small, group_cols, "left_semi")
@@ -152,7 +152,7 @@ def predict_remaining(pending: DataFrame, model: DataFrame) -> DataFrame:
 
 def balanced_read_ranges(facts: DataFrame, n: int = 8) -> DataFrame:
     """Contiguous ranges of ordered slices holding about 1/n of the rows each."""
-    counts = slice_row_counts(facts, ["ddate", "id_pok"])
+    counts = materialize(slice_row_counts(facts, ["ddate", "id_pok"]))
     total = counts.agg(F.sum("row_count")).first()[0] or 0
     ordered = number_rows(counts, ["ddate", "id_pok"], pos_col="_pos", running=["row_count"])
     before = F.col("running_row_count") - F.col("row_count")
@@ -199,7 +199,9 @@ def volume_forecast(facts: DataFrame) -> DataFrame:
     last month of the whole table, never below 0.
     """
     valid = facts.where(is_valid_yyyymmdd(F.col("ddate")))
-    monthly = valid.groupBy("id_pok", month_index(F.col("ddate")).alias("m")).agg(F.count(F.lit(1)).alias("rows"))
+    monthly = materialize(
+        valid.groupBy("id_pok", month_index(F.col("ddate")).alias("m")).agg(F.count(F.lit(1)).alias("rows"))
+    )
     last = monthly.agg(F.max("m")).first()[0]
     if last is None:
         return monthly.select("id_pok").where(F.lit(False)).withColumns(

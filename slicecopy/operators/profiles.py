@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicecopy.functions.dates import date_to_yyyymmdd, is_valid_yyyymmdd, month_index, yyyymmdd_to_date
-from slicecopy.functions.ordering import number_rows
+from slicecopy.functions.ordering import materialize, number_rows
 from slicecopy.functions.quantiles import exact_quantiles
 from slicecopy.operators.slices import labelled_slice_counts, slice_row_counts
 from slicecopy.spec import FACTS, KEY_TABLE
@@ -41,7 +41,7 @@ def daily_fact_volume(facts: DataFrame) -> DataFrame:
 
 
 def indicator_share(facts: DataFrame) -> DataFrame:
-    counts = facts.groupBy("id_pok").agg(F.count(F.lit(1)).alias("rows"))
+    counts = materialize(facts.groupBy("id_pok").agg(F.count(F.lit(1)).alias("rows")))
     total = counts.agg(F.sum("rows")).first()[0] or 0
     ranked = number_rows(counts.withColumn("_neg", -F.col("rows")), ["_neg", "id_pok"], pos_col="rank")
     return ranked.select(
@@ -68,7 +68,7 @@ def both_slice_counts(facts: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def slice_size_stats(facts: DataFrame, keys: DataFrame) -> DataFrame:
-    counts = both_slice_counts(facts, keys)
+    counts = materialize(both_slice_counts(facts, keys))
     basic = counts.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("slices"),
         F.min("row_count").alias("min_rows"),
@@ -95,17 +95,19 @@ def fact_value_profile(facts: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """rows, nulls, distinct non-NULL values, min and max (as text) per column.
 
-    Minimum and maximum use the column's own type (numeric order for numbers,
-    binary order for strings) and are rendered as text afterwards.
+    One aggregation over the table: minimum and maximum use the column's own
+    type (numeric order for numbers, binary order for strings) and are
+    rendered as text afterwards.
     """
     columns = list(columns)
     wide = df.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count(c).alias(f"n_{c}") for c in columns],
+        *[F.countDistinct(c).alias(f"d_{c}") for c in columns],
         *[F.min(c).cast("string").alias(f"min_{c}") for c in columns],
         *[F.max(c).cast("string").alias(f"max_{c}") for c in columns],
     )
-    per_column = wide.select(
+    return wide.select(
         F.explode(
             F.array(
                 *[
@@ -113,6 +115,7 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                         F.lit(c).alias("column_name"),
                         F.col("rows").alias("rows"),
                         (F.col("rows") - F.col(f"n_{c}")).alias("nulls"),
+                        F.col(f"d_{c}").alias("distinct_values"),
                         F.col(f"min_{c}").alias("min_value"),
                         F.col(f"max_{c}").alias("max_value"),
                     )
@@ -121,26 +124,6 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             )
         ).alias("p")
     ).select("p.*")
-    values = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in columns])
-        ).alias("x")
-    ).select("x.*")
-    distinct = (
-        values.where(F.col("v").isNotNull())
-        .groupBy("column_name", "v")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_values"))
-    )
-    return per_column.join(distinct, "column_name", "left").select(
-        "column_name",
-        "rows",
-        "nulls",
-        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
-        "min_value",
-        "max_value",
-    )
 
 
 def keys_oiv_profile(keys: DataFrame) -> DataFrame:

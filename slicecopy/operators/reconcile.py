@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicecopy.functions.ordering import number_rows
-from slicecopy.functions.values import dedupe, differs
+from slicecopy.functions.values import ROWS, dedupe, differs
 from slicecopy.operators.slices import labelled_slice_counts
 from slicecopy.spec import AUDIT, FACTS, KEY_TABLE, TableSpec
 
@@ -121,10 +121,11 @@ def delta_change_summary(delta: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def delta_touched_slices(delta: DataFrame, target: DataFrame, audit: DataFrame) -> DataFrame:
-    raw = delta.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("delta_rows"))
-    d = reduced_source(delta, "delta_val")
+    # one reduction of the delta gives both the value per key and its raw rows
+    d = dedupe(delta, KEY, ["val"], count_rows=True).withColumnRenamed("val", "delta_val")
     tgt = target.select(*KEY, F.col("sval").alias("target_sval"), F.lit(True).alias("_in_tgt"))
     per_key = d.join(tgt, KEY, "left").groupBy(*SLICE).agg(
+        F.sum(ROWS).cast("bigint").alias("delta_rows"),
         _count_if(F.col("_in_tgt").isNull(), "new_keys"),
         _count_if(F.col("_in_tgt").isNotNull() & differs(F.col("delta_val"), F.col("target_sval")), "changed_keys"),
     )
@@ -135,8 +136,7 @@ def delta_touched_slices(delta: DataFrame, target: DataFrame, audit: DataFrame)
         .withColumn("audited", F.lit(True))
     )
     return (
-        raw.join(per_key, SLICE)
-        .join(audited, SLICE, "left")
+        per_key.join(audited, SLICE, "left")
         .select(*SLICE, "delta_rows", "new_keys", "changed_keys", F.coalesce("audited", F.lit(False)).alias("audited"))
     )
 
