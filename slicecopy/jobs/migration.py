@@ -14,10 +14,9 @@ from slicecopy.operators.slices import allowed_slices
 from slicecopy.plans.migrate import (
     TableCopy,
     audit_store,
-    copy_table,
     migrate,
-    require_valid,
     staged_waves,
+    table_staging,
     target_store,
     validation_report,
 )
@@ -103,8 +102,7 @@ def copy_facts(spark: SparkSession, folder: str) -> DataFrame:
     work = run_dir(spark, "copy_facts")
     source = common.raw(spark, folder, "t_data")
     target = target_store(f"{work}/t_data", FACTS)
-    require_valid([TableCopy(FACTS, source, target)])
-    copy_table(spark, FACTS, source, target, audit_store(f"{work}/t_data_stats"))
+    migrate(spark, [TableCopy(FACTS, source, target)], audit_store(f"{work}/t_data_stats"))
     return target.read(spark)
 
 
@@ -113,8 +111,7 @@ def copy_keys(spark: SparkSession, folder: str) -> DataFrame:
     work = run_dir(spark, "copy_keys")
     source = common.raw(spark, folder, "t_keys")
     target = target_store(f"{work}/t_keys", KEY_TABLE)
-    require_valid([TableCopy(KEY_TABLE, source, target)])
-    copy_table(spark, KEY_TABLE, source, target, audit_store(f"{work}/t_data_stats"))
+    migrate(spark, [TableCopy(KEY_TABLE, source, target)], audit_store(f"{work}/t_data_stats"))
     return target.read(spark)
 
 
@@ -139,9 +136,8 @@ def wave_copy_facts(spark: SparkSession, folder: str, wave_size: int = 50) -> Da
     source = common.raw(spark, folder, "t_data")
     target = target_store(f"{work}/t_data", FACTS)
     audit = audit_store(f"{work}/t_data_stats")
-    require_valid([TableCopy(FACTS, source, target)])
-    copy_table(spark, FACTS, source, target, audit, wave_size=wave_size, staging=f"{work}/staging")
-    waves = staged_waves(spark, f"{work}/staging")
+    migrate(spark, [TableCopy(FACTS, source, target)], audit, wave_size=wave_size, staging=f"{work}/staging")
+    waves = staged_waves(spark, table_staging(f"{work}/staging", 0, FACTS))
     return (
         audit.read(spark)
         .join(waves, ["table_name", "ddate", "id_pok", "id_oiv"])

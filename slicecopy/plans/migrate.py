@@ -112,6 +112,36 @@ def require_valid(tables: Sequence[TableCopy]) -> None:
         raise MigrationBlocked("; ".join(failed))
 
 
+def slice_summary(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Per slice: source rows and rows with a NULL row id, in one aggregation.
+
+    A NULL slice key shows up as a slice with a NULL column.  The summary
+    serves both the pre-copy checks and the audit counts, so the source is
+    read for it once, with only the slice and row-id columns.
+    """
+    return rows.groupBy(*spec.slice_cols).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum(F.when(F.col(spec.sort_col).isNull(), 1).otherwise(0)).cast("bigint").alias("null_row_ids"),
+    )
+
+
+def summary_problems(spec: TableSpec, summary: DataFrame) -> list[str]:
+    """Messages for NULL slice keys and NULL row ids found in a summary."""
+    null_key = F.lit(False)
+    for c in spec.slice_cols:
+        null_key = null_key | F.col(c).isNull()
+    row = summary.agg(
+        F.sum(F.when(null_key, F.col("row_count")).otherwise(0)).alias("keys"),
+        F.sum("null_row_ids").alias("ids"),
+    ).first()
+    problems = []
+    if row["keys"]:
+        problems.append(f"{spec.label}: {row['keys']} rows fail null_slice_key")
+    if row["ids"]:
+        problems.append(f"{spec.label}: {row['ids']} rows fail null_row_id")
+    return problems
+
+
 # ---------------------------------------------------------------- copy
 
 
@@ -135,9 +165,13 @@ def copy_table(
     slices: DataFrame | None = None,
     staging: str | None = None,
     snapshot: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Copy every slice of ``source`` (or those in ``slices``) into ``target``.
 
+    ``counts`` may give the per-slice source rows (slice columns and
+    ``row_count``) already computed for the copied slices.
+
     Returns this run's audit rows as read back from ``audit``.  With a
     ``wave_size`` the deduplicated rows are staged once to ``staging``
     (partitioned by wave) so each wave reads only its own rows.
@@ -158,7 +192,10 @@ def copy_table(
     else:
         with_counts = None
         keyed = dedupe(rows, spec.key_cols, spec.value_cols)
-        counts = slice_row_counts(rows, spec.slice_cols)
+        if counts is None:
+            counts = slice_row_counts(rows, spec.slice_cols)
+        else:
+            counts = counts.select(*spec.slice_cols, "row_count")
     counts = counts.persist()
     try:
         records = audit_records(counts, spec)
@@ -274,23 +311,45 @@ def migrate(
     audit table read back and the total run time in seconds.
     """
     began = time.monotonic()
-    require_valid(tables)
-    for i, t in enumerate(tables):
-        copy_table(
-            spark,
-            t.spec,
-            t.source,
-            t.target,
-            audit,
-            clock=clock,
-            wave_size=wave_size,
-            slices=t.slices,
-            staging=None if staging is None else f"{staging}/{i}-{t.spec.label.lower()}",
-            snapshot=snapshot,
-        )
+    summaries = _checked_summaries(tables)
+    try:
+        for i, (t, summary) in enumerate(zip(tables, summaries)):
+            counts = summary if t.slices is None else restrict_to_slices(summary, t.slices, t.spec.slice_cols)
+            copy_table(
+                spark,
+                t.spec,
+                t.source,
+                t.target,
+                audit,
+                clock=clock,
+                wave_size=wave_size,
+                slices=t.slices,
+                staging=None if staging is None else table_staging(staging, i, t.spec),
+                snapshot=snapshot,
+                counts=None if snapshot else counts,
+            )
+    finally:
+        for summary in summaries:
+            summary.unpersist()
     return MigrationResult(audit.read(spark), time.monotonic() - began)
 
 
+def table_staging(staging: str, index: int, spec: TableSpec) -> str:
+    """The staging folder of the index-th table of a migration."""
+    return f"{staging}/{index}-{spec.label.lower()}"
+
+
+def _checked_summaries(tables: Sequence[TableCopy]) -> list[DataFrame]:
+    """Slice summaries of every whole source, checked before any write."""
+    summaries = [slice_summary(t.spec, prepare(t.spec, t.source)).persist() for t in tables]
+    problems = [p for t, summary in zip(tables, summaries) for p in summary_problems(t.spec, summary)]
+    if problems:
+        for summary in summaries:
+            summary.unpersist()
+        raise MigrationBlocked("; ".join(problems))
+    return summaries
+
+
 def done_slices(audit: KeyedTable, spark: SparkSession, spec: TableSpec) -> DataFrame:
     """Slice keys that already have an audit row for this table."""
     date_col, id_col = spec.slice_cols
@@ -302,13 +361,6 @@ def done_slices(audit: KeyedTable, spark: SparkSession, spec: TableSpec) -> Data
     )
 
 
-def pending_slice_keys(spec: TableSpec, source: DataFrame, audit: KeyedTable, spark: SparkSession) -> DataFrame:
-    rows = prepare(spec, source)
-    present = rows.select(*spec.slice_cols).distinct()
-    done = done_slices(audit, spark, spec)
-    return present.join(done, list(spec.slice_cols), "left_anti")
-
-
 def resume(
     spark: SparkSession,
     tables: Sequence[TableCopy],
@@ -324,11 +376,19 @@ def resume(
     rows are kept unchanged.  Resuming again right away adds nothing.
     """
     began = time.monotonic()
-    require_valid(tables)
-    for t in tables:
-        pending = pending_slice_keys(t.spec, t.source, audit, spark).persist()
-        try:
-            copy_table(spark, t.spec, t.source, t.target, audit, clock=clock, slices=pending)
-        finally:
-            pending.unpersist()
+    summaries = _checked_summaries(tables)
+    try:
+        for t, summary in zip(tables, summaries):
+            done = done_slices(audit, spark, t.spec)
+            pending = summary.join(done, list(t.spec.slice_cols), "left_anti").persist()
+            try:
+                copy_table(
+                    spark, t.spec, t.source, t.target, audit,
+                    clock=clock, slices=pending.select(*t.spec.slice_cols), counts=pending,
+                )
+            finally:
+                pending.unpersist()
+    finally:
+        for summary in summaries:
+            summary.unpersist()
     return MigrationResult(audit.read(spark), time.monotonic() - began)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slicecopy.plans.migrate import Clock, TableCopy, copy_table, require_valid, wall_clock_ms
+from slicecopy.plans.migrate import Clock, TableCopy, migrate, wall_clock_ms
 from slicecopy.sinks.keyed import KeyedTable
 from slicecopy.spec import TableSpec
 
@@ -25,6 +25,5 @@ def upsert_into_target(
     *,
     clock: Clock = wall_clock_ms,
 ) -> DataFrame:
-    """Upsert ``source`` into the existing ``target``; return the run's audit rows."""
-    require_valid([TableCopy(spec, source, target)])
-    return copy_table(spark, spec, source, target, audit, clock=clock)
+    """Upsert ``source`` into the existing ``target``; return the audit table."""
+    return migrate(spark, [TableCopy(spec, source, target)], audit, clock=clock).audit
