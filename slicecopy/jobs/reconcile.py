@@ -184,6 +184,28 @@ def migration_progress(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.migration_progress(_current(spark, folder), common.audit(spark, folder))
 
 
+RESUME_PLAN_SQL = f"""
+WITH p AS ({PENDING_SLICES_SQL}),
+d AS (SELECT insert_dur_ms - coalesce(lag(insert_dur_ms) OVER (PARTITION BY table_name ORDER BY ddate, id_pok, id_oiv), 0) AS y,
+             row_count AS x FROM t_data_stats),
+m AS (SELECT coalesce(regr_intercept(y, x), 0) AS a, coalesce(regr_slope(y, x), 0) AS b FROM d),
+w AS (SELECT *, CASE WHEN table_name = 'T_KEYS' THEN id_oiv ELSE CAST(id_pok AS BIGINT) END AS slice_id,
+             CAST(ceil(pending_pos / 50.0) AS INT) AS wave FROM p)
+SELECT table_name, wave, arg_min(ddate, pending_pos) AS first_ddate, arg_min(slice_id, pending_pos) AS first_slice_id,
+       arg_max(ddate, pending_pos) AS last_ddate, arg_max(slice_id, pending_pos) AS last_slice_id,
+       count(*) AS slices, sum(row_count) AS rows,
+       count(*) * any_value(m.a) + sum(row_count) * any_value(m.b) AS predicted_ms
+FROM w, m GROUP BY table_name, wave
+"""
+
+
+def resume_plan(spark: SparkSession, folder: str, wave_size: int = 50) -> DataFrame:
+    """Waves a resumed run would copy, with their slices, rows and predicted time."""
+    audit = common.audit(spark, folder)
+    pending = reconcile.pending_slices(_current(spark, folder), audit)
+    return estimates.resume_plan(pending, estimates.duration_model(audit), wave_size)
+
+
 def predict_remaining_time(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted time to copy the pending slices, from the fitted duration model."""
     audit = common.audit(spark, folder)

@@ -223,3 +223,30 @@ def volume_forecast(facts: DataFrame) -> DataFrame:
         F.greatest(point, F.lit(0.0)).alias("forecast_rows"),
         F.coalesce(F.col("slope"), F.lit(0.0)).alias("trend_per_month"),
     )
+
+
+def resume_plan(pending: DataFrame, model: DataFrame, wave_size: int = 50) -> DataFrame:
+    """Pending slices grouped into the waves a resumed copy would run.
+
+    ``pending`` has table_name, ddate, id_pok, id_oiv, row_count and
+    pending_pos (copy order within the table); each wave of ``wave_size``
+    consecutive pending slices gets its first and last slice, its rows and a
+    predicted duration from the fitted model's two coefficients.
+    """
+    m = model.first()
+    intercept = float(m["intercept_ms"] or 0.0)
+    slope = float(m["ms_per_row"] or 0.0)
+    keyed = pending.withColumn(
+        "slice_id", F.when(F.col("table_name") == "T_KEYS", F.col("id_oiv")).otherwise(F.col("id_pok").cast("bigint"))
+    ).withColumn("wave", F.ceil(F.col("pending_pos") / F.lit(wave_size)).cast("int"))
+    first = F.min(F.struct("pending_pos", "ddate", "slice_id"))
+    last = F.max(F.struct("pending_pos", "ddate", "slice_id"))
+    return keyed.groupBy("table_name", "wave").agg(
+        first.getField("ddate").alias("first_ddate"),
+        first.getField("slice_id").alias("first_slice_id"),
+        last.getField("ddate").alias("last_ddate"),
+        last.getField("slice_id").alias("last_slice_id"),
+        F.count(F.lit(1)).alias("slices"),
+        F.sum("row_count").cast("bigint").alias("rows"),
+        (F.count(F.lit(1)) * F.lit(intercept) + F.sum("row_count") * F.lit(slope)).alias("predicted_ms"),
+    )
