@@ -201,8 +201,12 @@ def copy_table(
         records = audit_records(counts, spec)
         start = clock()
         if wave_size is None:
-            touched = target.touched_filter(counts) if target.exists(spark) and target.partition_cols else None
-            target.upsert(spark, keyed, deduplicate=False, touched=touched)
+            if target.exists(spark):
+                # the merge reduces incoming rows itself, so raw rows save a shuffle
+                touched = target.touched_filter(counts) if target.partition_cols else None
+                target.upsert(spark, keyed if snapshot else rows, touched=touched)
+            else:
+                target.upsert(spark, keyed, deduplicate=False)
             audit.upsert(
                 spark, stamp(records, int(clock() - start)), deduplicate=False, touched=_label_filter(spec)
             )

@@ -5,10 +5,11 @@ whose key is stored replaces the stored values (a NULL clears a value), reruns
 add no duplicates, and rows deleted at the source stay.  Parquet has no such
 write, so :meth:`KeyedTable.upsert` builds it:
 
-* rows sharing a key within one write collapse under the copy's tie rule;
 * only the partitions the write touches are read back, pruned statically;
-* stored rows whose key is written again are dropped with an anti-join, and
-  the new rows are added;
+* stored and incoming rows meet in one aggregation by primary key (combined
+  map-side, so a hot key never gathers in one task): a key with incoming rows
+  takes the incoming value under the copy's tie rule, any other key keeps its
+  stored row;
 * the touched partitions are replaced with dynamic partition overwrite, which
   commits only after every task has finished, so a lost executor just reruns
   its tasks against the unchanged old files.
@@ -27,7 +28,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -144,29 +144,45 @@ class KeyedTable:
         ``rows``.
         """
         new = rows.select(*self.schema.names)
-        if deduplicate:
-            new = dedupe(new, self.key_cols, self.value_cols)
-        new = self._checked(new)
         if not self.exists(spark):
-            self._write(new)
+            if deduplicate:
+                new = dedupe(new, self.key_cols, self.value_cols)
+            self._write(self._checked(new))
             return
         if not self.partition_cols:
             raise ValueError("an in-place upsert needs partition columns to overwrite dynamically")
-        # The new rows are used twice (their keys remove stored rows, then they
-        # are added); caching them keeps the source from being read twice.
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            scope = touched if touched is not None else self.touched_filter(new)
-            old = self.read_stored(spark)
-            if isinstance(scope, DataFrame):
-                old = join_small(old, scope, self.partition_cols, "left_semi")
-            else:
-                old = old.where(scope)
-            old = old.select(*self.schema.names)
-            kept = old.join(new.select(*self.key_cols), list(self.key_cols), "left_anti")
-            self._write(kept.unionByName(new))
-        finally:
-            new.unpersist()
+        scope = touched if touched is not None else self.touched_filter(new)
+        old = self.read_stored(spark)
+        if isinstance(scope, DataFrame):
+            old = join_small(old, scope, self.partition_cols, "left_semi")
+        else:
+            old = old.where(scope)
+        self._write(self._checked(self.merge(old.select(*self.schema.names), new)))
+
+    def merge(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """One row per key of either side: incoming values win, else the stored row.
+
+        A single aggregation over both sides keyed by the primary key, combined
+        map-side, also reduces repeated incoming keys under the tie rule (so a
+        NULL in the winning incoming row clears the stored value).
+        """
+        flag = "_incoming"
+        both = stored.withColumn(flag, F.lit(False)).unionByName(incoming.withColumn(flag, F.lit(True)))
+        values = list(self.value_cols)
+        if len(values) == 1:
+            v = values[0]
+            new_side = F.max(F.when(F.col(flag), F.col(v)))
+            old_side = F.max(F.when(~F.col(flag), F.col(v)))
+        else:
+            new_side = F.max(F.when(F.col(flag), F.struct(*values)))
+            old_side = F.max(F.when(~F.col(flag), F.struct(*values)))
+        merged = both.groupBy(*self.key_cols).agg(
+            F.max(F.col(flag)).alias("_has_new"), new_side.alias("_new"), old_side.alias("_old")
+        )
+        chosen = F.when(F.col("_has_new"), F.col("_new")).otherwise(F.col("_old"))
+        if len(values) == 1:
+            return merged.select(*self.key_cols, chosen.alias(values[0]))
+        return merged.select(*self.key_cols, *[chosen.getField(c).alias(c) for c in values])
 
     def append_new(self, spark: SparkSession, rows: DataFrame) -> None:
         """Add rows whose keys the caller knows are not stored yet.

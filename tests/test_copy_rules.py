@@ -301,3 +301,18 @@ def test_snapshot_copy_counts_the_rows_it_writes(spark, work):
     migrate(spark, [TableCopy(FACTS, src, target)], audit, snapshot=True)
     assert sorted((r["id_pok"], r["row_count"]) for r in audit.read(spark).collect()) == [(1, 2), (2, 1)]
     assert stored(spark, target) == [(20240101, 1, "a", "x"), (20240101, 2, "b", "z")]
+
+
+def test_key_table_upsert_merges_whole_rows(spark, work):
+    target = target_store(f"{work}/k", KEY_TABLE)
+    first = keys(spark, [key_row(20240101, 5, "a", id_gp=1), key_row(20240101, 5, "b", id_gp=2)])
+    migrate(spark, [TableCopy(KEY_TABLE, first, target)], audit_store(f"{work}/a"))
+    # second load: "a" twice (the greater id_org wins), "c" new, "b" untouched
+    second = keys(
+        spark,
+        [key_row(20240101, 5, "a", id_gp=9, id_org=3000000005), key_row(20240101, 5, "a", id_gp=8, id_org=3000000009, id_uk=None),
+         key_row(20240101, 5, "c", id_gp=3)],
+    )
+    migrate(spark, [TableCopy(KEY_TABLE, second, target)], audit_store(f"{work}/a"))
+    got = {r["id_row"]: (r["id_gp"], r["id_org"]) for r in target.read(spark).collect()}
+    assert got == {"a": (8, 3000000009), "b": (2, 3000000001), "c": (3, 3000000001)}
