@@ -204,7 +204,8 @@ def copy_table(
             if target.exists(spark):
                 # the merge reduces incoming rows itself, so raw rows save a shuffle
                 touched = target.touched_filter(counts) if target.partition_cols else None
-                target.upsert(spark, keyed if snapshot else rows, touched=touched)
+                incoming = counts.agg(F.sum("row_count")).first()[0] or 0
+                target.upsert(spark, keyed if snapshot else rows, touched=touched, incoming_rows=incoming)
             else:
                 target.upsert(spark, keyed, deduplicate=False)
             audit.upsert(

@@ -6,10 +6,11 @@ add no duplicates, and rows deleted at the source stay.  Parquet has no such
 write, so :meth:`KeyedTable.upsert` builds it:
 
 * only the partitions the write touches are read back, pruned statically;
-* stored and incoming rows meet in one aggregation by primary key (combined
-  map-side, so a hot key never gathers in one task): a key with incoming rows
-  takes the incoming value under the copy's tie rule, any other key keeps its
-  stored row;
+* incoming rows collapse per key under the copy's tie rule and replace the
+  stored rows of their keys: few incoming rows are reduced and their keys
+  broadcast to an anti-join, so stored rows do not move before the write;
+  many meet the stored rows in one aggregation by key, combined map-side so a
+  hot key never gathers in one task;
 * the touched partitions are replaced with dynamic partition overwrite, which
   commits only after every task has finished, so a lost executor just reruns
   its tasks against the unchanged old files.
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from slicecopy.functions.joins import join_small
+from slicecopy.functions.joins import BROADCAST_ROWS, join_small
 from slicecopy.functions.values import dedupe
 from slicecopy.workspace import path_exists
 
@@ -136,12 +137,16 @@ class KeyedTable:
         *,
         deduplicate: bool = True,
         touched: Column | None = None,
+        incoming_rows: int | None = None,
     ) -> None:
         """Write ``rows`` by primary key.
 
         ``touched`` may give a filter on the stored partition columns that
         covers every partition ``rows`` writes to; otherwise it is found from
-        ``rows``.
+        ``rows``.  ``incoming_rows`` (the number of rows, if known) chooses the
+        merge: up to a broadcastable size the incoming keys are broadcast and
+        anti-joined with the stored rows; beyond it stored and incoming rows
+        meet in one aggregation.
         """
         new = rows.select(*self.schema.names)
         if not self.exists(spark):
@@ -157,7 +162,17 @@ class KeyedTable:
             old = join_small(old, scope, self.partition_cols, "left_semi")
         else:
             old = old.where(scope)
-        self._write(self._checked(self.merge(old.select(*self.schema.names), new)))
+        old = old.select(*self.schema.names)
+        size = incoming_rows if incoming_rows is not None else new.count()
+        if size <= BROADCAST_ROWS:
+            # few incoming rows: broadcast their keys to drop replaced stored
+            # rows without moving the stored rows, then add the incoming rows
+            reduced = dedupe(new, self.key_cols, self.value_cols) if deduplicate else new
+            kept = old.join(F.broadcast(reduced.select(*self.key_cols)), list(self.key_cols), "left_anti")
+            merged = kept.unionByName(reduced)
+        else:
+            merged = self.merge(old, new)
+        self._write(self._checked(merged))
 
     def merge(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """One row per key of either side: incoming values win, else the stored row.
@@ -253,6 +268,7 @@ class ConnectorTable:
         *,
         deduplicate: bool = True,
         touched: Column | None = None,
+        incoming_rows: int | None = None,
     ) -> None:
         cols = [*self.key_cols, *self.value_cols]
         out = dedupe(rows, self.key_cols, self.value_cols) if deduplicate else rows.select(*cols)
