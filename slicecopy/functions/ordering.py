@@ -27,12 +27,6 @@ from slicecopy.workspace import checkpoint_root
 _PID, _IDX, _FIRST, _BEFORE, _N = "_seg_pid", "_seg_idx", "_seg_first", "_seg_before", "_seg_n"
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def number_rows(
     df: DataFrame,
     order_cols: Sequence[str],
@@ -52,9 +46,11 @@ def number_rows(
     order_cols, group_cols, running = list(order_cols), list(group_cols), list(running)
     keys = group_cols + order_cols
     checkpoint_root(df.sparkSession)
+    # Without an explicit count, adaptive execution may merge adjacent ranges
+    # to its target partition size; merged ranges stay in order.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     tagged = (
-        df.repartitionByRange(_partitions(df, num_partitions), *keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_IDX, F.monotonically_increasing_id())
         .checkpoint(eager=True)
