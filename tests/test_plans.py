@@ -35,3 +35,36 @@ def test_no_python_udfs_in_jobs(spark, small):
     for df in (profiles.fact_value_profile(spark, small), reconcile.slice_checksums(spark, small)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _final_plan(df):
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_row_level_jobs_never_gather_rows_in_one_task(spark, small):
+    from slicecopy.jobs import estimates, quality, reconcile
+
+    jobs = [
+        slices.sort_within_slice,
+        slices.fact_slice_extract,
+        slices.slice_order,
+        reconcile.pending_slices,
+        estimates.sample_slice_rows,
+        quality.keys_classifier_changes,
+        quality.quarantine_fact_rows,
+        reconcile.slice_content_diff,
+    ]
+    for job in jobs:
+        plan = _final_plan(job(spark, small)).splitlines()
+        for i, line in enumerate(plan):
+            if "Exchange SinglePartition" not in line:
+                continue
+            # allowed only over an aggregate (e.g. one row per task segment)
+            depth = len(line) - len(line.lstrip(" :+-"))
+            below = []
+            for child in plan[i + 1 :]:
+                if len(child) - len(child.lstrip(" :+-")) <= depth:
+                    break
+                below.append(child)
+            assert any("Aggregate" in c for c in below[:3]), (job.__name__, line)
