@@ -149,7 +149,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     groups = max(1, -(-pieces.count() // group_pieces))
-    schema = StructType(pieces.schema.fields).add("sequence_id", "long").add("offset", "long")
+    schema = StructType(list(pieces.schema.fields)).add("sequence_id", "long").add("offset", "long")
 
     def packed(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = pack_lengths(rows["length"].to_numpy(), capacity)
