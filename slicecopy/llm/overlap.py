@@ -27,12 +27,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slicecopy.functions.joins import small_side
+from slicecopy.functions.ordering import materialize
 from slicecopy.llm.graph import components, smallest_ids, stored
 from slicecopy.llm.text import mix, slices, windows, with_columns, words
 
 #: Frequent shingles that go to the end of the global order; sent to every task (2 MB).
 FREQUENT_SHINGLES = 1 << 17
 
+#: Lists of ids up to this length (16 MB) are sent to every task instead of moving texts.
+SMALL_ROWS = 1_000_000
+
 #: Bits of the sketch that rules out most dissimilar pairs before their sets are compared.
 SKETCH_BITS = 512
 
@@ -59,19 +64,34 @@ def set_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(sums[starts[1:]] - sums[starts[:-1]] + np.diff(starts).astype(np.uint64)).view(np.int64)
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles in each of a fixed number of buckets, packed into 64-bit numbers.
+
+    Sets differ in at least as many shingles as their sketches do in bits.
+    """
+    odd = np.bincount((hashes >> np.uint64(50)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def describe(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_shingles, class``: the size of each document's set and its key; no key for an empty set."""
+    """``doc_id, n_shingles, class, sketch``: each document's set size, set key and sketch; no key for an empty set."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, starts in shingle_sets(batch.column(1), size):
                 n = np.diff(starts)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(n)), pa.array(n), pa.array(set_keys(hashes, starts), mask=n == 0)],
-                    ["doc_id", "n_shingles", "class"],
+                    [
+                        batch.column(0).slice(first, len(n)),
+                        pa.array(n),
+                        pa.array(set_keys(hashes, starts), mask=n == 0),
+                        pa.array([sketch(hashes[a:b]) for a, b in zip(starts, starts[1:])], pa.list_(pa.int64())),
+                    ],
+                    ["doc_id", "n_shingles", "class", "sketch"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, "doc_id long, n_shingles long, class long")
+    schema = "doc_id long, n_shingles long, class long, sketch array<long>"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, schema)
 
 
 def frequent_shingles(docs: DataFrame, size: int, most: int = FREQUENT_SHINGLES) -> np.ndarray:
@@ -152,6 +172,23 @@ def t_occurrence(query: np.ndarray, hashes: np.ndarray, owner: np.ndarray, neede
     return alive
 
 
+def sets_of(docs: DataFrame, described: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``class, shingles`` of the wanted classes, read again from one document of each."""
+    wanted = small_side(materialize(wanted), SMALL_ROWS)
+    ids = described.join(wanted, "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("id")).select("id").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("id"))
+    chosen = docs.select(F.col("doc_id").cast("long"), "text").join(small_side(materialize(ids), SMALL_ROWS), same, "left_semi")
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, hashes, starts in shingle_sets(batch.column(0), size):
+                parts = [hashes[a:b].tobytes() for a, b in zip(starts, starts[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(set_keys(hashes, starts)), pa.array(parts, pa.binary())], ["class", "shingles"])
+
+    found = chosen.select("text").mapInArrow(sets, "class long, shingles binary")
+    return stored(found.join(wanted, "class", "left_semi").dropDuplicates(["class"]))
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose sets reach the similarity."""
     a = sets.select(F.col("class").alias("a"), F.col("shingles").alias("query"))
@@ -180,37 +217,6 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").select("a", "b", "query", "candidate").mapInArrow(search, "a long, b long")
 
 
-def sketch(hashes: np.ndarray) -> np.ndarray:
-    """Parity of the number of shingles in each of a fixed number of buckets, packed into 64-bit numbers.
-
-    Sets differ in at least as many shingles as their sketches do in bits.
-    """
-    odd = np.bincount((hashes >> np.uint64(50)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64)
-
-
-def sets_of(docs: DataFrame, described: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``class, shingles, sketch`` of the wanted classes, read again from one document of each."""
-    ids = described.join(wanted, "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("id")).select("id").distinct()
-    chosen = docs.select(F.col("doc_id").cast("long"), "text").join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, hashes, starts in shingle_sets(batch.column(0), size):
-                parts = [hashes[a:b] for a, b in zip(starts, starts[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(set_keys(hashes, starts)),
-                        pa.array([x.tobytes() for x in parts], pa.binary()),
-                        pa.array([sketch(x) for x in parts], pa.list_(pa.int64())),
-                    ],
-                    ["class", "shingles", "sketch"],
-                )
-
-    found = chosen.select("text").mapInArrow(sets, "class long, shingles binary, sketch array<long>")
-    return stored(found.join(wanted, "class", "left_semi").dropDuplicates(["class"]))
-
-
 def compatible(x: str, y: str, percent: int) -> Column:
     """Whether sizes and sketches of two list rows still allow the similarity."""
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
@@ -264,8 +270,8 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     prefix = stored(prefixes(docs, size, percent, frequent_shingles(docs, size)))
     shared = prefix.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     lists = stored(prefix.join(shared, "shingle", "left_semi").distinct())
-    sets = sets_of(docs, described, lists.select("class").distinct(), size)
-    lists = lists.join(sets.select("class", "sketch"), "class")
+    sketches = described.where("class is not null").groupBy("class").agg(F.first("sketch").alias("sketch"))
+    lists = lists.join(sketches, "class")
 
     links, tried = None, None
     for step in range(PIVOT_ROUNDS + 1):
@@ -280,6 +286,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         else:
             pairs = remaining_pairs(grouped, percent)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        sets = sets_of(docs, described, pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), size)
         found = stored(linked(pairs, sets, percent))
         links, tried = (found, pairs) if tried is None else (links.union(found), tried.union(pairs))
 
