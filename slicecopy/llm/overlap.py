@@ -32,17 +32,17 @@ from slicecopy.functions.ordering import materialize
 from slicecopy.llm.graph import components, smallest_ids, stored
 from slicecopy.llm.text import mix, slices, windows, with_columns, words
 
-#: Frequent shingles that go to the end of the global order; sent to every task (2 MB).
-FREQUENT_SHINGLES = 1 << 17
+#: Frequent shingles that go to the end of the global order; sent to every task (4 MB).
+FREQUENT_SHINGLES = 1 << 19
 
 #: Lists of ids up to this length (16 MB) are sent to every task instead of moving texts.
 SMALL_ROWS = 1_000_000
 
 #: Bits of the sketch that rules out most dissimilar pairs before their sets are compared.
-SKETCH_BITS = 512
+SKETCH_BITS = 256
 
 #: Rounds in which sets are compared with pivots before all remaining pairs are.
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 1
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -97,16 +97,16 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
 def frequent_shingles(docs: DataFrame, size: int, most: int = FREQUENT_SHINGLES) -> np.ndarray:
     """The shingles that most documents hold, rarest first.
 
-    Counts, over all documents, occurrences that meet within a batch; a shingle
-    that is frequent enough to matter meets itself.  The result only orders the
-    join and never changes what it finds.
+    Counts, over all documents, shingles that three documents of one batch
+    share.  The result only orders the join and never changes what it finds.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, hashes, _ in shingle_sets(batch.column(0), size):
-                found, n = np.unique(hashes, return_counts=True)
-                often = n > 1
+            held = [hashes for _, hashes, _ in shingle_sets(batch.column(0), size)]
+            if held:
+                found, n = np.unique(np.concatenate(held), return_counts=True)
+                often = n > 2
                 yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -233,13 +233,12 @@ def pairs_of(some: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     return met.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
 
 
-def pivot_pairs(lists: DataFrame, percent: int, by_list: bool) -> DataFrame:
+def pivot_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """Each list's sets against its pivot, unless they are in one component already.
 
-    The pivot has the smallest hash, of the set alone (so that the lists of one
-    group agree) or of the set in this list (so that they differ).
+    The pivot has the smallest hash, so that the lists of one group agree on it.
     """
-    chance = F.xxhash64("class", "shingle") if by_list else F.xxhash64("class")
+    chance = F.xxhash64("class")
     pivot = lists.groupBy("shingle").agg(F.min(F.struct(chance.alias("h"), "class", "n", "component", "sketch")).alias("p"))
     return pairs_of(lists, pivot.select("shingle", "p.*"), percent)
 
@@ -275,14 +274,14 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
 
     links, tried = None, None
     for step in range(PIVOT_ROUNDS + 1):
-        if links is None:
-            grouped = lists.withColumn("component", F.col("class"))
-        else:
+        grouped = lists.withColumn("component", F.col("class"))
+        if links is not None:
             grouped = lists.join(components(links), F.col("class") == F.col("node"), "left").select(
                 *lists.columns, F.coalesce("component", "class").alias("component")
             )
+        grouped = stored(grouped)
         if step < PIVOT_ROUNDS:
-            pairs = pivot_pairs(grouped, percent, by_list=step > 0)
+            pairs = pivot_pairs(grouped, percent)
         else:
             pairs = remaining_pairs(grouped, percent)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
