@@ -142,9 +142,8 @@ def with_columns(df: DataFrame, made: Callable[[pa.RecordBatch], list[pa.Array]]
     """``df`` with columns computed from each Arrow batch; a column of the same name is replaced."""
     kept = df.drop(*types)
     names = [*kept.columns, *types]
-    schema = StructType(list(kept.schema.fields))
-    for name, kind in types.items():
-        schema = schema.add(name, kind)
+    added = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
+    schema = StructType(kept.schema.fields + added.fields)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
