@@ -84,7 +84,7 @@ def biggest_fact_slice(facts: DataFrame) -> tuple[int, int]:
     """The slice with the most rows, ties to the smallest (ddate, id_pok)."""
     top = count_rows(facts, ["ddate", "id_pok"]).orderBy(F.desc("row_count"), "ddate", "id_pok").first()
     if top is None:
-        raise ValueError("the fact source is empty")
+        return 0, 0  # no rows either
     return top["ddate"], top["id_pok"]
 
 
@@ -194,9 +194,7 @@ def slice_allowlist(spark: SparkSession, folder: str) -> DataFrame:
         ("T_KEYS", common.keys(spark, folder), ["ddate", "id_oiv"]),
     ):
         present = distinct_slices(df, cols)
-        allowed = allowed_slices(scope, label, cols).select(
-            "ddate", F.col(cols[1]).cast(df.schema[cols[1]].dataType).alias(cols[1])
-        )
+        allowed = allowed_slices(scope, label, cols)  # BIGINT ids; the join widens the source's
         parts.append(
             present.join(allowed, cols).select(
                 F.lit(label).alias("table_name"), "ddate", F.col(cols[1]).cast("bigint").alias("slice_id")

@@ -20,14 +20,14 @@ from slicecopy.streaming.copy import file_stream, upsert_stream
 
 def refresh_target(spark: SparkSession, folder: str, target_dir: str, audit_dir: str) -> DataFrame:
     """Upsert the whole current fact source into the fact target; return the target."""
-    target = target_store(target_dir, FACTS)
+    target = target_store(target_dir, FACTS, by_date=True)
     upsert_into_target(spark, FACTS, common.raw(spark, folder, "t_data"), target, audit_store(audit_dir))
     return target.read(spark)
 
 
 def apply_delta(spark: SparkSession, folder: str, target_dir: str, audit_dir: str, name: str = "t_data_delta") -> DataFrame:
     """Apply a delta extract of fact rows to the fact target by key; return the target."""
-    target = target_store(target_dir, FACTS)
+    target = target_store(target_dir, FACTS, by_date=True)
     upsert_into_target(spark, FACTS, common.raw(spark, folder, name), target, audit_store(audit_dir))
     return target.read(spark)
 
@@ -36,7 +36,7 @@ def resume_run(spark: SparkSession, folder: str, work: str, fact_target_dir: str
     """Resume a stopped migration of both tables; return the audit table."""
     facts, keys = both_tables(spark, folder, work)
     if fact_target_dir:
-        facts = replace(facts, target=target_store(fact_target_dir, FACTS))
+        facts = replace(facts, target=target_store(fact_target_dir, FACTS, by_date=True))
     audit = audit_store(audit_dir or f"{work}/t_data_stats")
     return resume(spark, [facts, keys], audit).audit
 
@@ -48,6 +48,6 @@ def merge_fresh_audit(spark: SparkSession, folder: str, work: str, audit_dir: st
 
 def stream_delta(spark: SparkSession, folder: str, target_dir: str, checkpoint_dir: str, name: str = "t_data_delta") -> DataFrame:
     """Apply the delta files in ``folder`` as a stream to the fact target; return the target."""
-    target = target_store(target_dir, FACTS)
+    target = target_store(target_dir, FACTS, by_date=True)
     upsert_stream(file_stream(spark, folder, name), FACTS, target, checkpoint_dir).awaitTermination()
     return target.read(spark)

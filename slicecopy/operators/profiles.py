@@ -19,7 +19,6 @@ from slicecopy.operators.slices import labelled_slice_counts, slice_row_counts
 from slicecopy.spec import FACTS, KEY_TABLE
 
 # Unicode White_Space, as a Java regular expression class
-WHITE = r"(?U)\s"
 
 
 def is_blank(c):

@@ -54,8 +54,11 @@ def allowed_slices(scope: DataFrame, label: str, slice_cols: Sequence[str]) -> D
 
 
 def restrict_to_slices(df: DataFrame, slices: DataFrame, slice_cols: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose slice is listed in ``slices`` (a semi-join)."""
-    keys = slices.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in slice_cols]).distinct()
+    """Rows of ``df`` whose slice is listed in ``slices`` (a semi-join).
+
+    A listed id that the column's type cannot hold matches nothing.
+    """
+    keys = slices.select(*[F.col(c).try_cast(df.schema[c].dataType).alias(c) for c in slice_cols]).distinct()
     return join_small(df, keys, slice_cols, "left_semi")
 
 

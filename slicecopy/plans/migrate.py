@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from slicecopy.functions.ordering import materialize
 from slicecopy.functions.joins import join_small
 from slicecopy.functions.values import ROWS, dedupe
 from slicecopy.operators.audit import audit_records, stamp
@@ -101,17 +102,6 @@ def validation_report(spec: TableSpec, source: DataFrame) -> DataFrame:
     )
 
 
-def require_valid(tables: Sequence[TableCopy]) -> None:
-    """Fail before any write if a source has a NULL slice key or row id."""
-    failed = []
-    for t in tables:
-        for row in validation_report(t.spec, t.source).collect():
-            if not row["passed"]:
-                failed.append(f"{row['table_name']}: {row['bad_rows']} rows fail {row['check']}")
-    if failed:
-        raise MigrationBlocked("; ".join(failed))
-
-
 def slice_summary(spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Per slice: source rows and rows with a NULL row id, in one aggregation.
 
@@ -166,14 +156,13 @@ def copy_table(
     staging: str | None = None,
     snapshot: bool = False,
     counts: DataFrame | None = None,
-) -> DataFrame:
+) -> None:
     """Copy every slice of ``source`` (or those in ``slices``) into ``target``.
 
     ``counts`` may give the per-slice source rows (slice columns and
     ``row_count``) already computed for the copied slices.
 
-    Returns this run's audit rows as read back from ``audit``.  With a
-    ``wave_size`` the deduplicated rows are staged once to ``staging``
+    With a ``wave_size`` the deduplicated rows are staged once to ``staging``
     (partitioned by wave) so each wave reads only its own rows.
 
     Slice counts come from a separate aggregate that reads only the slice
@@ -204,8 +193,7 @@ def copy_table(
             if target.exists(spark):
                 # the merge reduces incoming rows itself, so raw rows save a shuffle
                 touched = target.touched_filter(counts) if target.partition_cols else None
-                incoming = counts.agg(F.sum("row_count")).first()[0] or 0
-                target.upsert(spark, keyed if snapshot else rows, touched=touched, incoming_rows=incoming)
+                target.upsert(spark, keyed if snapshot else rows, touched=touched)
             else:
                 target.upsert(spark, keyed, deduplicate=False)
             audit.upsert(
@@ -215,11 +203,6 @@ def copy_table(
             if staging is None:
                 raise ValueError("a wave copy needs a staging folder")
             _copy_in_waves(spark, spec, keyed, counts, target, audit, clock, start, wave_size, staging)
-        # the run's audit keys are one row per slice; adaptive execution
-        # broadcasts them at run time when they are small
-        run_keys = records.select(*AUDIT_KEY)
-        written = audit.read(spark).where(F.col("table_name") == spec.label)
-        return written.join(run_keys, list(AUDIT_KEY), "left_semi")
     finally:
         counts.unpersist()
         if with_counts is not None:
@@ -385,14 +368,12 @@ def resume(
     try:
         for t, summary in zip(tables, summaries):
             done = done_slices(audit, spark, t.spec)
-            pending = summary.join(done, list(t.spec.slice_cols), "left_anti").persist()
-            try:
-                copy_table(
-                    spark, t.spec, t.source, t.target, audit,
-                    clock=clock, slices=pending.select(*t.spec.slice_cols), counts=pending,
-                )
-            finally:
-                pending.unpersist()
+            # Stored before any write: the copy changes the audit table that this list comes from.
+            pending = materialize(summary.join(done, list(t.spec.slice_cols), "left_anti"))
+            copy_table(
+                spark, t.spec, t.source, t.target, audit,
+                clock=clock, slices=pending.select(*t.spec.slice_cols), counts=pending,
+            )
     finally:
         for summary in summaries:
             summary.unpersist()

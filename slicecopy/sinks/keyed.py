@@ -6,11 +6,9 @@ add no duplicates, and rows deleted at the source stay.  Parquet has no such
 write, so :meth:`KeyedTable.upsert` builds it:
 
 * only the partitions the write touches are read back, pruned statically;
-* incoming rows collapse per key under the copy's tie rule and replace the
-  stored rows of their keys: few incoming rows are reduced and their keys
-  broadcast to an anti-join, so stored rows do not move before the write;
-  many meet the stored rows in one aggregation by key, combined map-side so a
-  hot key never gathers in one task;
+* incoming and stored rows meet in one aggregation by key, combined map-side so
+  a hot key never gathers in one task; incoming rows win under the copy's tie
+  rule, and each side is read once, so a changing source cannot contradict itself;
 * the touched partitions are replaced with dynamic partition overwrite, which
   commits only after every task has finished, so a lost executor just reruns
   its tasks against the unchanged old files.
@@ -26,21 +24,15 @@ writer per table is assumed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from slicecopy.functions.joins import BROADCAST_ROWS, join_small
 from slicecopy.functions.values import dedupe
 from slicecopy.workspace import path_exists
 
-# Beyond this many touched partitions the old side is pruned by a semi-join
-# instead of a literal partition filter.
-MAX_LITERAL_PARTITIONS = 20000
-
 
 class NullKeyError(ValueError):
     """A row to be written has a NULL primary-key column."""
@@ -103,21 +95,18 @@ class KeyedTable:
             cols.append(c.cast(self.schema[name].dataType).alias(name))
         return df.select(*cols)
 
-    def touched_filter(self, rows: DataFrame) -> Column | DataFrame:
+    def touched_filter(self, rows: DataFrame) -> Column:
         """A filter selecting the stored partitions that ``rows`` writes to.
 
         ``rows`` needs only the columns the partition values derive from, so a
         caller can pass a per-slice summary instead of the data.  The distinct
         partition values are bounded by the table's partition
-        count; when there are few they become a literal filter, which prunes
-        the file listing itself.  Otherwise a semi-join does the pruning.
+        count; as a literal filter they prune the file listing itself.
         """
         parts = list(self.partition_cols)
         distinct = self.with_derived(rows).select(*parts).distinct()
         # one value per partition of the table: bounded by its folder count
         values = distinct.collect()
-        if len(values) > MAX_LITERAL_PARTITIONS:
-            return distinct
         if not values:
             return F.lit(False)
         if len(parts) == 1:
@@ -137,16 +126,12 @@ class KeyedTable:
         *,
         deduplicate: bool = True,
         touched: Column | None = None,
-        incoming_rows: int | None = None,
     ) -> None:
         """Write ``rows`` by primary key.
 
         ``touched`` may give a filter on the stored partition columns that
         covers every partition ``rows`` writes to; otherwise it is found from
-        ``rows``.  ``incoming_rows`` (the number of rows, if known) chooses the
-        merge: up to a broadcastable size the incoming keys are broadcast and
-        anti-joined with the stored rows; beyond it stored and incoming rows
-        meet in one aggregation.
+        ``rows``.
         """
         new = rows.select(*self.schema.names)
         if not self.exists(spark):
@@ -157,22 +142,8 @@ class KeyedTable:
         if not self.partition_cols:
             raise ValueError("an in-place upsert needs partition columns to overwrite dynamically")
         scope = touched if touched is not None else self.touched_filter(new)
-        old = self.read_stored(spark)
-        if isinstance(scope, DataFrame):
-            old = join_small(old, scope, self.partition_cols, "left_semi")
-        else:
-            old = old.where(scope)
-        old = old.select(*self.schema.names)
-        size = incoming_rows if incoming_rows is not None else new.count()
-        if size <= BROADCAST_ROWS:
-            # few incoming rows: broadcast their keys to drop replaced stored
-            # rows without moving the stored rows, then add the incoming rows
-            reduced = dedupe(new, self.key_cols, self.value_cols) if deduplicate else new
-            kept = old.join(F.broadcast(reduced.select(*self.key_cols)), list(self.key_cols), "left_anti")
-            merged = kept.unionByName(reduced)
-        else:
-            merged = self.merge(old, new)
-        self._write(self._checked(merged))
+        old = self.read_stored(spark).where(scope).select(*self.schema.names)
+        self._write(self._checked(self.merge(old, new)))
 
     def merge(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """One row per key of either side: incoming values win, else the stored row.
@@ -217,10 +188,6 @@ class KeyedTable:
             writer = writer.partitionBy(*self.partition_cols)
         writer.parquet(self.path)
 
-    def overwrite(self, spark: SparkSession, rows: DataFrame) -> None:
-        """Replace the partitions ``rows`` covers with exactly ``rows``."""
-        self._write(self._checked(rows.select(*self.schema.names)))
-
     def _write(self, rows: DataFrame) -> None:
         keys = list(self.key_cols)
         rows = self.with_derived(rows)
@@ -268,7 +235,6 @@ class ConnectorTable:
         *,
         deduplicate: bool = True,
         touched: Column | None = None,
-        incoming_rows: int | None = None,
     ) -> None:
         cols = [*self.key_cols, *self.value_cols]
         out = dedupe(rows, self.key_cols, self.value_cols) if deduplicate else rows.select(*cols)
@@ -279,7 +245,3 @@ class ConnectorTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self.format).options(**self.options).load()
-
-
-def keyed_table(path: str, schema: StructType, key_cols: Sequence[str], partition_cols: Sequence[str]) -> KeyedTable:
-    return KeyedTable(path, schema, tuple(key_cols), tuple(partition_cols))

@@ -15,6 +15,7 @@ File sources need none of this: their splits already parallelise the scan, and
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,14 +41,32 @@ def split_range(lo: int, hi: int, parts: int) -> list[tuple[int, int]]:
     return out
 
 
+def _date(value: int) -> date:
+    """The calendar day at or near a ``yyyyMMdd`` number."""
+    return date(max(1, value // 10000), min(12, max(1, value // 100 % 100)), min(28, max(1, value % 100)))
+
+
+def split_dates(lo: int, hi: int, parts: int) -> list[tuple[int, int]]:
+    """Cut [lo, hi] of ``yyyyMMdd`` numbers into ranges of about equally many days.
+
+    The ranges leave no gap, so impossible dates are covered too.
+    """
+    if hi < lo:
+        return []
+    first, days = _date(lo), (_date(hi) - _date(lo)).days + 1
+    cuts = {int((first + timedelta(days * i // parts)).strftime("%Y%m%d")) for i in range(1, parts)}
+    starts = [lo, *sorted(c for c in cuts if lo < c <= hi)]
+    return list(zip(starts, [s - 1 for s in starts[1:]] + [hi]))
+
+
 def quote_identifier(name: str, quote: str = '"') -> str:
     return quote + name.replace(quote, quote * 2) + quote
 
 
 def range_predicates_sql(column: str, lo: int, hi: int, parts: int, quote: str = '"') -> list[str]:
-    """Disjoint SQL predicates covering [lo, hi] on an integer column."""
+    """Disjoint SQL predicates covering [lo, hi] on a column of ``yyyyMMdd`` numbers."""
     ident = quote_identifier(column, quote)
-    return [f"{ident} >= {int(a)} AND {ident} <= {int(b)}" for a, b in split_range(int(lo), int(hi), parts)]
+    return [f"{ident} >= {int(a)} AND {ident} <= {int(b)}" for a, b in split_dates(int(lo), int(hi), parts)]
 
 
 def range_predicates(column: str, lo: int, hi: int, parts: int) -> list[Column]:
@@ -130,6 +149,9 @@ def read_table_in_ranges(
     rows where the column is NULL, so every row is read exactly once (a NULL
     slice key is then reported by the pre-copy checks, not lost).
     """
+    # Quoted names are case-sensitive, so the column goes out as the source spells it.
+    stored = spark.read.jdbc(url, table, properties={**(properties or {})}).schema.names
+    column = match_columns(stored, [column])[column]
     bounds = column_bounds(spark, url, table, column, properties, quote)
     predicates = [] if bounds is None else range_predicates_sql(column, bounds[0], bounds[1], parts, quote)
     predicates.append(f"{quote_identifier(column, quote)} IS NULL")

@@ -70,8 +70,6 @@ AUDIT = _schema(
 )
 AUDIT_KEY = ("table_name", "ddate", "id_pok", "id_oiv")
 
-FACT_SLICE = _schema(("ddate", IntegerType()), ("id_pok", IntegerType()))
-KEYS_SLICE = _schema(("ddate", IntegerType()), ("id_oiv", LongType()))
 
 
 @dataclass(frozen=True)
@@ -134,5 +132,3 @@ KEY_TABLE = TableSpec(
     partition_cols=("ddate",),
     audit_id="id_oiv",
 )
-
-SPECS = {FACTS.label: FACTS, KEY_TABLE.label: KEY_TABLE}

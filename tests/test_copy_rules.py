@@ -318,23 +318,24 @@ def test_key_table_upsert_merges_whole_rows(spark, work):
     assert got == {"a": (8, 3000000009), "b": (2, 3000000001), "c": (3, 3000000001)}
 
 
-@pytest.mark.parametrize("spec_name", ["facts", "keys"])
-def test_both_merge_strategies_give_the_same_target(spark, work, spec_name):
-    from slicecopy.functions.joins import BROADCAST_ROWS
-
-    if spec_name == "facts":
-        spec = FACTS
-        first = facts(spark, [(20240101, 1, "a", "1"), (20240101, 1, "b", "2"), (20240201, 2, "c", "3")]).withColumnRenamed("VAL", "sval")
-        second = facts(spark, [(20240101, 1, "a", None), (20240101, 1, "a", "x"), (20240101, 1, "d", "4"), (20240101, 1, "b", None)]).withColumnRenamed("VAL", "sval")
-    else:
-        spec = KEY_TABLE
-        first = keys(spark, [key_row(20240101, 5, "a", id_gp=1), key_row(20240101, 5, "b", id_gp=2)])
-        second = keys(spark, [key_row(20240101, 5, "a", id_gp=7, id_uk=None), key_row(20240101, 5, "a", id_gp=7, id_uk=3), key_row(20240101, 6, "z")])
-    first, second = (df.toDF(*[c.lower() for c in df.columns]) for df in (first, second))
-    results = []
-    for i, size in enumerate([None, BROADCAST_ROWS + 1]):
-        store = target_store(f"{work}/s{i}", spec)
-        store.upsert(spark, first)
-        store.upsert(spark, second, incoming_rows=size)
-        results.append(stored(spark, store))
-    assert results[0] == results[1]
+def test_upsert_reads_incoming_rows_once(spark, work):
+    store = target_store(f"{work}/s", FACTS)
+    first = facts(spark, [(20240101, 1, "a", "1"), (20240101, 1, "b", "2")]).withColumnRenamed("VAL", "sval")
+    first.toDF(*FACTS.target_schema.names).write.parquet(f"{work}/new")
+    new = spark.read.parquet(f"{work}/new")
+    store.upsert(spark, new)
+    plan = store.merge(store.read(spark), new)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 2 and "Join" not in plan
+
+
+def test_listed_ids_beyond_the_column_type_match_nothing(spark):
+    from slicecopy.operators.slices import restrict_to_slices
+
+    rows = facts(spark, [(20240101, 1, "a", "1")]).toDF("ddate", "id_pok", "id_row", "val")
+    listed = spark.createDataFrame([(20240101, 3000000000), (20240101, 1)], "ddate int, id_pok bigint")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            assert restrict_to_slices(rows, listed, ["ddate", "id_pok"]).count() == 1
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")

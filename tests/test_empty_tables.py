@@ -6,8 +6,6 @@ import pytest
 from slicecopy.__main__ import available_jobs
 
 TABLES = ["t_data", "t_data_delta", "t_data_target", "t_data_stats", "copy_scope", "t_keys"]
-# jobs that must name one slice to work on; on empty tables there is none
-NEED_A_SLICE = {"slice_filter", "attach_slice_key", "fact_slice_extract"}
 # jobs whose answer on empty tables is a fixed set of rows
 FIXED_ROWS = {"keys_column_profile": 16, "validate_before_copy": 4, "migration_progress": 2, "predict_remaining_time": 2, "copy_duration_model": 1}
 
@@ -24,9 +22,5 @@ def empty(small, tmp_path_factory):
 @pytest.mark.parametrize("name", sorted(available_jobs()))
 def test_job_on_empty_tables(spark, empty, name):
     job = available_jobs()[name]
-    if name in NEED_A_SLICE:
-        with pytest.raises(ValueError):
-            job(spark, empty)
-        return
     rows = job(spark, empty).collect()
     assert len(rows) == FIXED_ROWS.get(name, 0), rows

@@ -34,8 +34,8 @@ def test_whole_table_read_uses_disjoint_ranges_and_a_null_predicate(spark):
     assert df.columns == ["ddate", "id_pok", "id_row", "val"]
     data_call = fake.read.calls[-1]
     preds = data_call["predicates"]
-    assert len(preds) == 5 and preds[-1] == '"ddate" IS NULL'
-    assert preds[0] == '"ddate" >= 20240101 AND "ddate" <= 20240108'
+    assert len(preds) == 5 and preds[-1] == '"DDATE" IS NULL'
+    assert preds[0] == '"DDATE" >= 20240101 AND "DDATE" <= 20240107'
     assert preds[3].endswith('<= 20240131')
     assert data_call["properties"]["fetchsize"] == "30000"
     assert data_call["properties"]["customSchema"].startswith("ddate INT, id_pok INT, id_row STRING")
@@ -45,7 +45,7 @@ def test_whole_table_read_uses_disjoint_ranges_and_a_null_predicate(spark):
 def test_empty_table_reads_only_null_partition(spark):
     fake = FakeSession(spark, (None, None))
     jdbc.read_table_in_ranges(fake, "jdbc:x", "T_DATA", FACT_SOURCE, {}, parts=4)
-    assert fake.read.calls[-1]["predicates"] == ['"ddate" IS NULL']
+    assert fake.read.calls[-1]["predicates"] == ['"DDATE" IS NULL']
 
 
 def test_declared_names_must_exist():

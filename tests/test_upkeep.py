@@ -14,7 +14,7 @@ SELECT DDATE, ID_POK, ID_ROW, max(VAL) FROM {new} GROUP BY 1, 2, 3
 
 
 def _existing_target(spark, small, work):
-    store = target_store(f"{work}/t_data", FACTS)
+    store = target_store(f"{work}/t_data", FACTS, by_date=True)
     store.upsert(spark, common.target(spark, small))
     return store
 
