@@ -18,8 +18,6 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicecopy.llm.rules import let
-
 #: Letters, digits and everything beyond ASCII make words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
