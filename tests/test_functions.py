@@ -12,7 +12,7 @@ from slicecopy.functions.dates import is_valid_yyyymmdd
 from slicecopy.functions.ordering import number_rows, previous_in_order
 from slicecopy.functions.quantiles import exact_quantiles
 from slicecopy.operators.reconcile import row_checksum
-from slicecopy.sources.jdbc import range_predicates_sql, split_range
+from slicecopy.sources.jdbc import range_predicates_sql, split_range, split_dates
 
 
 def _valid(v):
@@ -84,7 +84,21 @@ def test_split_range_is_disjoint_and_covering(lo, width, parts):
     pieces = split_range(lo, hi, parts)
     covered = [x for a, b in pieces for x in range(a, b + 1)]
     assert covered == list(range(lo, hi + 1))
-    assert len(range_predicates_sql("ddate", lo, hi, parts)) == len(pieces)
+
+
+@given(st.integers(20190101, 20241231), st.integers(0, 60000), st.integers(1, 40))
+def test_split_dates_is_disjoint_and_covering(lo, width, parts):
+    pieces = split_dates(lo, lo + width, parts)
+    assert pieces[0][0] == lo and pieces[-1][1] == lo + width and len(pieces) <= parts
+    assert all(a <= b for a, b in pieces)
+    assert all(end + 1 == start for (_, end), (start, _) in zip(pieces, pieces[1:]))
+    assert len(range_predicates_sql("ddate", lo, lo + width, parts)) == len(pieces)
+
+
+def test_date_ranges_hold_about_equally_many_days():
+    days = [int(f"{y}{m:02}{d:02}") for y in (2022, 2023, 2024) for m in range(1, 13) for d in range(1, 29)]
+    held = [sum(a <= x <= b for x in days) for a, b in split_dates(20220101, 20241231, 32)]
+    assert len(held) == 32 and min(held) >= 25 and max(held) <= 36
 
 
 def test_predicates_quote_identifiers():
