@@ -11,7 +11,8 @@ once.  The join finds every component of links without listing all pairs:
 2. In every list, all sets are compared with one *pivot*.  Copies of one text
    join into a component this way, with as many comparisons as copies.
 3. What is left are pairs of one list in different components.  Sketches bound
-   how much two sets share; every pair within the bound is compared.
+   how much two sets share, first short ones kept in the lists, then ones as long
+   as the sets are large; every pair within both bounds is compared.
 
 Comparing is a T-occurrence search over the inverted lists of a batch of
 candidates (DivideSkip): short lists are merged by counting, and only candidates
@@ -38,9 +39,12 @@ FREQUENT_SHINGLES = 1 << 19
 #: Lists of ids up to this length (16 MB) are sent to every task instead of moving texts.
 SMALL_ROWS = 1_000_000
 
-#: Bits of the sketch that rules out most dissimilar pairs before their sets are compared.
+#: Bits of the sketch that rules out most dissimilar pairs of a list.
 SKETCH_BITS = 256
 
+#: Bits of the longest sketch; up to this size a sketch has one or two bits a shingle.
+LONGEST_SKETCH_BITS = 1 << 24
+
 #: Rounds in which sets are compared with pivots before all remaining pairs are.
 PIVOT_ROUNDS = 1
 
@@ -65,32 +69,43 @@ def set_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
-    """Parity of the number of shingles in each of a fixed number of buckets, packed into 64-bit numbers.
+    """Parity of the number of shingles in each of at least as many buckets, packed into bytes.
 
     Sets differ in at least as many shingles as their sketches do in bits.
     """
-    odd = np.bincount((hashes >> np.uint64(50)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64)
+    size = min(LONGEST_SKETCH_BITS, max(SKETCH_BITS, 1 << len(hashes).bit_length()))
+    odd = np.bincount((hashes >> np.uint64(40)).astype(np.int64) % size, minlength=size) & 1
+    return np.packbits(odd.astype(bool))
+
+
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The sketch that the same set has with ``size`` bytes, a power of two."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, size), axis=0)
 
 
 def describe(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_shingles, class, sketch``: each document's set size, set key and sketch; no key for an empty set."""
+    """``doc_id, n_shingles, class, sketch, long_sketch``: each document's set size, set key and sketches.
+
+    An empty set has no key.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, starts in shingle_sets(batch.column(1), size):
                 n = np.diff(starts)
+                long = [sketch(hashes[a:b]) for a, b in zip(starts, starts[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, len(n)),
                         pa.array(n),
                         pa.array(set_keys(hashes, starts), mask=n == 0),
-                        pa.array([sketch(hashes[a:b]) for a, b in zip(starts, starts[1:])], pa.list_(pa.int64())),
+                        pa.array([folded(x, SKETCH_BITS // 8).view(np.int64) for x in long], pa.list_(pa.int64())),
+                        pa.array([x.tobytes() for x in long], pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "class", "sketch"],
+                    ["doc_id", "n_shingles", "class", "sketch", "long_sketch"],
                 )
 
-    schema = "doc_id long, n_shingles long, class long, sketch array<long>"
+    schema = "doc_id long, n_shingles long, class long, sketch array<long>, long_sketch binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, schema)
 
 
@@ -233,6 +248,24 @@ def pairs_of(some: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     return met.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
 
 
+def may_be_similar(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose long sketches still allow the similarity."""
+    own = described.where("class is not null").groupBy("class").agg(F.first(F.struct("n_shingles", "long_sketch")).alias("own"))
+    own = own.select("class", "own.*")
+    a, b = own.toDF("a", "n", "x"), own.toDF("b", "m", "y")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = ([np.frombuffer(v.as_buffer(), np.uint8) for v in batch.column(k)] for k in (3, 4))
+            sizes = [min(len(p), len(q)) for p, q in zip(x, y)]
+            differing = [int(np.bitwise_count(folded(p, s) ^ folded(q, s)).sum()) for p, q, s in zip(x, y, sizes)]
+            within = (100 + percent) * np.array(differing, np.int64) <= (100 - percent) * batch.column(2).to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(within))
+
+    met = pairs.join(b, "b").join(a, "a").select("a", "b", F.expr("n + m"), "x", "y")
+    return met.mapInArrow(check, "a long, b long")
+
+
 def pivot_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """Each list's sets against its pivot, unless they are in one component already.
 
@@ -285,9 +318,11 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         else:
             pairs = remaining_pairs(grouped, percent)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        tried = pairs if tried is None else tried.union(pairs)
+        pairs = stored(may_be_similar(pairs, described, percent))
         sets = sets_of(docs, described, pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), size)
         found = stored(linked(pairs, sets, percent))
-        links, tried = (found, pairs) if tried is None else (links.union(found), tried.union(pairs))
+        links = found if links is None else links.union(found)
 
     classes = described.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first_id"))
     return described.join(smallest_ids(classes, links), "class", "left").select(
