@@ -27,7 +27,7 @@ from slicecopy.llm.graph import smallest_ids, stored
 
 PASSES = 12
 WINDOW = 512
-BLOCK = 1024
+BLOCK = 4096
 KEY_BITS = 60
 
 
@@ -84,8 +84,9 @@ def link_window(rows: pd.DataFrame, number: int, block: int, window: int, least:
         x = unit(rows["vector"].iloc[own].tolist())
         home = int((position[own, number] // BLOCK == block).sum())
         for first in range(0, home, 256):
-            i, j = np.nonzero(x[first : min(home, first + 256)] @ x.T >= least)
-            i, j = own[i + first], own[j]
+            # Neighbours within the window stand at most as many rows further on.
+            i, j = np.nonzero(x[first : min(home, first + 256)] @ x[first : first + 256 + window].T >= least)
+            i, j = own[i + first], own[j + first]
             ahead = position[j, number] - position[i, number]
             found.append(np.stack([i, j])[:, (ahead > 0) & (ahead <= window)])
     i, j = np.concatenate(found, axis=1)
@@ -114,7 +115,9 @@ def near_duplicates(
     throughout links with nothing.  Equal vectors always find each other, also
     under one repeated id.  ``window`` must not exceed ``BLOCK``.
     """
-    rows = vectors.select(F.col(id).cast("long").alias(id), F.col(vector).cast("array<double>").alias("vector"))
+    # Single-precision components stay so while they move; cosines are taken in double precision.
+    kind = "array<float>" if dict(vectors.dtypes)[vector] == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id).cast("long").alias(id), F.col(vector).cast(kind).alias("vector"))
     rows = rows.withColumn("class", F.when(is_comparable(F.col("vector")), F.xxhash64("vector")))
     distinct = stored(
         rows.where("class is not null").groupBy("class").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min(id).alias("first_id"))
