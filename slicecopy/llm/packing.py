@@ -6,8 +6,9 @@ random into groups of bounded size, and each group is packed by *bin
 completion*: open a sequence with the largest piece left, enumerate the fillings
 of the space beside it that no other filling dominates, and close it with the
 best.  A filling is dominated if a larger piece could replace one of its own.
-The best-fit filling is the first incumbent, and the search ends when nothing is
-wasted or after a set number of branches.  A group leaves at most a few sequences partly filled, so the total stays
+The best-fit filling is the first incumbent, however many pieces it takes, and the
+search for a better one ends when nothing is wasted or after a set number of
+branches.  A group leaves at most a few sequences partly filled, so the total stays
 within a hair of the tokens divided by the length.
 """
 
@@ -32,7 +33,7 @@ END_OF_TEXT = 1
 #: Pieces packed together in one task.
 GROUP_PIECES = 100_000
 
-#: Branches tried for one sequence before its incumbent is taken.
+#: Branches tried for one sequence after its best-fit filling before the incumbent is taken.
 BRANCHES = 200
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -93,28 +94,30 @@ def complete(stock: Stock, space: int, branches: int = BRANCHES) -> list[int]:
     """The lengths found to fill ``space`` with the least waste.
 
     Depth first from the largest fitting piece down, so the first filling is the
-    best-fit one.  A smaller piece in place of a larger one is dominated unless
-    it leaves room for another piece beside it.
+    best-fit one, which is always built to its end.  A smaller piece in place of
+    a larger one is dominated unless it leaves room for another piece beside it.
     """
-    best, waste, tried = [], space, 0
+    best, waste, tried = None, space, 0
     chosen: list[int] = []
-
-    def fill(room: int, limit: int) -> None:
-        nonlocal best, waste, tried
-        if room < waste:
-            best, waste = chosen.copy(), room
-        size = stock.largest(min(room, limit))
-        while size and waste and tried < branches:
-            tried += 1
+    room = limit = space
+    while True:
+        while (size := stock.largest(min(room, limit))) and (best is None or tried < branches):
+            tried += best is not None
             stock.take(size)
             chosen.append(size)
-            fill(room - size, size)
-            chosen.pop()
-            stock.put_back(size)
-            size = stock.largest(min(size - 1, room - stock.smallest()))
-
-    fill(space, space)
-    return best
+            room -= size
+            limit = size
+        if best is None or room < waste:
+            best, waste = chosen.copy(), room
+        ended, size = not waste or tried >= branches, 0
+        while chosen and (ended or not size):
+            last = chosen.pop()
+            stock.put_back(last)
+            room += last
+            limit = min(last - 1, room - stock.smallest())
+            size = stock.largest(limit)
+        if ended or not size:
+            return best
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, np.ndarray]:
