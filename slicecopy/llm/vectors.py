@@ -1,19 +1,26 @@
-"""Near-duplicate vectors found by sorted projection passes.
+"""Near-duplicate vectors found by random projection passes.
 
-In every pass each vector gets a key of random hyperplane signs.  Similar
-vectors agree in most signs, so in the order of the keys they tend to stand
-close together, and each is compared with a bounded window of its neighbours.
-A pair missed in one pass is found in another with other hyperplanes.  Only
-pairs whose exact cosine reaches the threshold become links.
+In every pass each vector gets a key of random hyperplane signs, and all vectors
+under one key are compared with each other.  Similar vectors agree in most
+signs, so a pair missed in one pass is found in another with other hyperplanes.
+The number of signs grows with the table, so that keys hold about as many
+vectors at any size, and the number of passes grows with the signs, so that a
+pair is found as surely at any size.  Small tables need no signs: one pass
+compares every pair.  Only pairs whose exact cosine reaches the threshold become
+links.
+
+A key with many vectors, such as a large cluster, is cut into blocks, and every
+two blocks meet in a task of their own, so no pair is left out.
 
 Identical vectors are compared once and counted as often as they occur.  A pair
-is counted in the first pass whose window holds it, so no list of pairs is
-needed: a window reports each vector's number of new links and one link to the
+is counted in the first pass that gives both the same key, so no list of pairs
+is needed: a task reports each vector's number of new links and one link to the
 smallest vector of its local cluster.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,13 +29,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicecopy.functions.ordering import number_rows
 from slicecopy.llm.graph import smallest_ids, stored
 
-PASSES = 12
-WINDOW = 512
-BLOCK = 4096
-KEY_BITS = 60
+#: Vectors compared with each other in one task, and the most that keys hold on average.
+BLOCK = 8192
+
+#: Share of the pairs right at the threshold that all passes together may miss.
+MISSED = 1e-5
 
 
 def is_comparable(v: Column) -> Column:
@@ -44,68 +51,84 @@ def unit(vectors: list) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def projection_keys(vectors: DataFrame, passes: int) -> DataFrame:
-    """``class, pass, dims, key`` for each vector and pass: the signs beside random hyperplanes as one number."""
+def signs_and_passes(count: int, least: float, block: int) -> tuple[int, int]:
+    """Signs of a key and number of passes for ``count`` vectors."""
+    signs = max(0, math.ceil(math.log2(max(1, count) / block)))
+    agree = (1 - math.acos(least) / math.pi) ** signs
+    return signs, 1 if agree == 1 else math.ceil(math.log(MISSED) / math.log1p(-agree))
+
+
+def with_keys(vectors: DataFrame, signs: int, passes: int) -> DataFrame:
+    """``class, vector, copies`` with ``dims`` and ``keys``: the signs beside random hyperplanes as one number for each pass."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes = {}
         for batch in batches:
-            frame = batch.to_pandas()
-            for dims, part in frame.groupby(frame["vector"].map(len)):
-                planes = np.random.default_rng(dims).standard_normal((dims, passes * KEY_BITS))
-                for first in range(0, len(part), 2048):
-                    own = part.iloc[first : first + 2048]
-                    signs = (unit(own["vector"].tolist()) @ planes > 0).reshape(-1, KEY_BITS)
-                    key = signs @ (1 << np.arange(KEY_BITS, dtype=np.int64))[::-1]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.repeat(own["class"].to_numpy(), passes)),
-                            pa.array(np.tile(np.arange(passes, dtype=np.int32), len(own))),
-                            pa.array(np.full(len(key), dims, np.int32)),
-                            pa.array(key.astype(np.int64)),
-                        ],
-                        ["class", "pass", "dims", "key"],
-                    )
-
-    return vectors.select("class", "vector").mapInArrow(keys, "class long, pass int, dims int, key long")
-
-
-def link_window(rows: pd.DataFrame, number: int, block: int, window: int, least: float) -> pd.DataFrame:
-    """New links of one pass among a block's own vectors and those that follow it within the window.
+            dims = batch.column(1).value_lengths().to_numpy()
+            own = np.zeros((len(batch), passes), np.int32)
+            for size in np.unique(dims).tolist():
+                if size not in planes:
+                    planes[size] = np.random.default_rng(size).standard_normal((size, passes * signs))
+                at = np.flatnonzero(dims == size)
+                for rows in np.array_split(at, -(-len(at) // 2048)):
+                    above = unit(batch.column(1).take(pa.array(rows)).to_pylist()) @ planes[size] > 0
+                    own[rows] = above.reshape(len(rows), passes, signs) @ (1 << np.arange(signs))
+            listed = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * passes, own.ravel())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(dims.astype(np.int32)), listed], [*batch.schema.names, "dims", "keys"])
+
+    kind = dict(vectors.dtypes)["vector"]
+    return vectors.select("class", "vector", "copies").mapInArrow(
+        keys, f"class long, vector {kind}, copies long, dims int, keys array<int>"
+    )
+
+
+def join_roots(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``root``, the smallest member of each one's cluster, after links between ``i`` and ``j``."""
+    a, b, low = root[i], root[j], np.arange(len(root))
+    while (low[a] != low[b]).any():
+        both = np.minimum(low[a], low[b])
+        np.minimum.at(low, a, both)
+        np.minimum.at(low, b, both)
+        low = low[low]
+    return low[root]
+
+
+def link_blocks(rows: pd.DataFrame, number: int, first: int, second: int, least: float) -> pd.DataFrame:
+    """New links of pass ``number`` between two blocks of one key, or within one.
 
     Returns ``class, links, root`` for each vector with a link.
     """
-    position = np.stack(rows["places"].to_numpy())  # in the order of every pass
-    order = np.argsort(position[:, number], kind="stable")
-    rows, position = rows.iloc[order], position[order]
-    dims = rows["vector"].map(len).to_numpy()
-    weight, found = rows["copies"].to_numpy(np.int64), []
-    for size in np.unique(dims):
-        own = np.flatnonzero(dims == size)
-        x = unit(rows["vector"].iloc[own].tolist())
-        home = int((position[own, number] // BLOCK == block).sum())
-        for first in range(0, home, 256):
-            # Neighbours within the window stand at most as many rows further on.
-            i, j = np.nonzero(x[first : min(home, first + 256)] @ x[first : first + 256 + window].T >= least)
-            i, j = own[i + first], own[j + first]
-            ahead = position[j, number] - position[i, number]
-            found.append(np.stack([i, j])[:, (ahead > 0) & (ahead <= window)])
-    i, j = np.concatenate(found, axis=1)
-    for earlier in range(number):
-        new = np.abs(position[j, earlier] - position[i, earlier]) > window
-        i, j = i[new], j[new]
-    links = np.bincount(i, weight[j], len(rows)) + np.bincount(j, weight[i], len(rows))
-    root = np.arange(len(rows))
-    while len(i) and (root[i] != root[j]).any():
-        low = np.minimum(root[i], root[j])
-        np.minimum.at(root, i, low)
-        np.minimum.at(root, j, low)
-    linked = links > 0
-    ids = rows["class"].to_numpy()
-    return pd.DataFrame({"class": ids[linked], "links": links[linked].astype(np.int64), "root": ids[root[linked]]})
+    rows = rows.sort_values("block", kind="stable")
+    x, keys = unit(rows["vector"].tolist()), np.stack(rows["keys"].to_numpy())
+    weight, links, root = rows["copies"].to_numpy(np.int64), np.zeros(len(rows), np.int64), np.arange(len(rows))
+    home = int((rows["block"] == first).sum())
+    # Single precision decides all but the pairs within its rounding error of the threshold.
+    short, error = x.astype(np.float32), 2.0**-22 * (x.shape[1] + 2)
+    for start in range(0, home, 256):
+        end = min(home, start + 256)
+        other = start if first == second else home
+        cosines = short[start:end] @ short[other:].T
+        near = cosines >= least - error
+        if first == second:
+            near &= np.arange(other, len(rows)) > np.arange(start, end)[:, None]
+        i, j = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        near, cosines = near[np.ix_(i, j)], cosines[np.ix_(i, j)]
+        i, j = i + start, j + other
+        a, b = np.nonzero(near & (cosines < least + error))
+        for part in np.array_split(np.arange(len(a)), len(a) // 65536 + 1):
+            near[a[part], b[part]] = (x[i[a[part]]] * x[j[b[part]]]).sum(axis=1) >= least
+        for earlier in range(number):
+            near &= keys[i, earlier][:, None] != keys[j, earlier]
+        links[i] += near @ weight[j]
+        links[j] += weight[i] @ near
+        a, b = np.nonzero(near & (root[i][:, None] != root[j]))
+        root = join_roots(root, i[a], j[b])
+    linked, ids = links > 0, rows["class"].to_numpy()
+    return pd.DataFrame({"class": ids[linked], "links": links[linked], "root": ids[root[linked]]})
 
 
 def near_duplicates(
-    vectors: DataFrame, least: float = 0.95, passes: int = PASSES, window: int = WINDOW, id: str = "vec_id", vector: str = "embedding"
+    vectors: DataFrame, least: float = 0.95, block: int = BLOCK, id: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
     """One row per input row: its id, ``n_links``, ``component_id`` and ``kept``.
 
@@ -113,7 +136,10 @@ def near_duplicates(
     ``least``; ``component_id`` is the smallest id that links reach; ``kept``
     marks rows that carry it.  A vector that is NULL, zero or not finite
     throughout links with nothing.  Equal vectors always find each other, also
-    under one repeated id.  ``window`` must not exceed ``BLOCK``.
+    under one repeated id.  Up to ``block`` different vectors are compared pair by
+    pair; beyond, a pair right at ``least`` is missed with a chance of ``MISSED``
+    and closer ones more rarely.  Work grows with the square of a cluster's
+    different vectors.
     """
     # Single-precision components stay so while they move; cosines are taken in double precision.
     kind = "array<float>" if dict(vectors.dtypes)[vector] == "array<float>" else "array<double>"
@@ -122,19 +148,22 @@ def near_duplicates(
     distinct = stored(
         rows.where("class is not null").groupBy("class").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min(id).alias("first_id"))
     )
-    ordered = number_rows(projection_keys(distinct, passes), ["dims", "key", "class"], group_cols=["pass"])
-    places = ordered.groupBy("class").agg(*[F.max(F.when(F.col("pass") == k, F.col("pos") - 1)).alias(f"p{k}") for k in range(passes)])
-    placed = distinct.join(places.select("class", F.array(*[f"p{k}" for k in range(passes)]).alias("places")), "class")
-    # Each vector belongs to one block of every pass; the first of a block also close the window of the block before.
-    dealt = placed.select("class", "vector", "copies", "places", F.posexplode("places").alias("pass", "place"))
-    block = F.floor(F.col("place") / BLOCK).cast("int")
-    before = F.when((F.col("place") % BLOCK < window) & (block > 0), F.array(block, block - 1)).otherwise(F.array(block))
-    dealt = dealt.withColumn("block", F.explode(before)).drop("place")
-
-    def compare(key: tuple[int, int], part: pd.DataFrame) -> pd.DataFrame:
-        return link_window(part, key[0], key[1], window, least)
-
-    found = stored(dealt.groupBy("pass", "block").applyInPandas(compare, "class long, links long, root long"))
+    signs, passes = signs_and_passes(distinct.count(), least, block)
+    keyed = with_keys(distinct, signs, passes)
+    key = ["dims", "pass", "key"]
+    held = keyed.select("dims", F.posexplode("keys").alias("pass", "key")).groupBy(*key).count()
+    cut = held.where(F.col("count") > block).select(*key, F.ceil(F.col("count") / block).cast("int").alias("blocks"))
+    dealt = keyed.select("*", F.posexplode("keys").alias("pass", "key")).join(F.broadcast(cut), key, "left")
+    dealt = dealt.withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", F.pmod("class", "blocks").cast("int"))
+    # Each block meets itself and every other block of its key.
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+
+    def compare(key: tuple[int, int, int, int, int], part: pd.DataFrame) -> pd.DataFrame:
+        return link_blocks(part, key[1], key[3], key[4], least)
+
+    tasks = dealt.select(*key, "first", "second", "block", "class", "vector", "copies", "keys").groupBy(*key, "first", "second")
+    found = stored(tasks.applyInPandas(compare, "class long, links long, root long"))
     links = found.groupBy("class").agg(F.sum("links").alias("links"))
     smallest = smallest_ids(distinct, found.select(F.col("class").alias("a"), F.col("root").alias("b")))
     per_class = distinct.join(links, "class", "left").join(smallest, "class").select(

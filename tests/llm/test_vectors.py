@@ -1,6 +1,7 @@
 """Near-duplicate vectors and components against brute force."""
 
 import numpy as np
+import pytest
 
 from slicecopy.llm import graph, vectors
 
@@ -29,6 +30,18 @@ def test_links_and_components_by_brute_force(spark):
     assert vectors.near_duplicates(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [vectors.BLOCK, 500])
+def test_every_link_of_a_large_cluster_counts(spark, block):
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((5000, 16))
+    x[:3000] = x[0] + 0.15 * rng.standard_normal((3000, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    expected = (x @ x.T >= 0.95).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = np.array([r["n_links"] for r in vectors.near_duplicates(frame, block=block).orderBy("vec_id").collect()])
+    assert (found <= expected).all() and found.sum() >= (1 - vectors.MISSED) * expected.sum()
+
+
 def test_components_of_a_chain_and_a_star(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = graph.components(spark.createDataFrame(pairs, "a long, b long")).collect()
