@@ -35,13 +35,14 @@ def number_rows(
     pos_col: str = "pos",
     running: Sequence[str] = (),
     num_partitions: int | None = None,
+    pos_type: str = "int",
 ) -> DataFrame:
     """Add ``pos_col``, 1..n in ascending ``order_cols`` within each group.
 
     For every column in ``running`` a column ``running_<name>`` holds the sum of
     that column over the group's rows up to and including this one.  Rows with
     equal order values get consecutive positions in an arbitrary order.  Group
-    columns must not be NULL.
+    columns must not be NULL.  ``pos_type`` must hold the size of the largest group.
     """
     order_cols, group_cols, running = list(order_cols), list(group_cols), list(running)
     keys = group_cols + order_cols
@@ -76,7 +77,7 @@ def number_rows(
         ],
     )
     out = tagged.join(seg, [_PID, *group_cols])
-    out = out.withColumn(pos_col, (F.col(_BEFORE) + F.col(_IDX) - F.col(_FIRST) + 1).cast("int"))
+    out = out.withColumn(pos_col, (F.col(_BEFORE) + F.col(_IDX) - F.col(_FIRST) + 1).cast(pos_type))
     if running:
         within = (
             Window.partitionBy(_PID, *group_cols)
