@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicecopy.llm import bpe, importance, language, licences, overlap, packing, rules, scoring, toxicity, vectors
+from slicecopy.llm import (
+    bpe,
+    collocations,
+    copies,
+    importance,
+    language,
+    licences,
+    overlap,
+    packing,
+    rules,
+    scoring,
+    toxicity,
+    vectors,
+)
 from slicecopy.llm.text import split_remainder
 from slicecopy.sources.tables import table_path
 
@@ -73,3 +86,13 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and the verdict of all rules."""
     judged = rules.judge(table(spark, folder, "documents").select("doc_id", "text"))
     return judged.drop("text")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together most."""
+    return collocations.collocations(table(spark, folder, "documents"), least=10, top=2000)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the id of the one that stays of all with its text."""
+    return copies.mark_copies(table(spark, folder, "documents").select("doc_id", "text"))
