@@ -17,6 +17,7 @@ phrase to be counted and never loses one.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -25,6 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -162,12 +164,20 @@ def _counts(lang: str, size: int, phrases: pa.Array, n: np.ndarray) -> pa.Record
     return pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "n"])
 
 
-def count_phrases(docs: DataFrame, now: Proposal, before: list[Proposal], least: int, all_words: bool) -> DataFrame:
+def share(docs: DataFrame, proposal: Proposal) -> Broadcast:
+    """A proposal for all tasks, packed: bitmaps of small corpora are nearly empty."""
+    return docs.sparkSession.sparkContext.broadcast([None if bits is None else zlib.compress(bits, 1) for bits in proposal])
+
+
+def unpack(shared: Broadcast) -> Proposal:
+    return Proposal(*[None if bits is None else np.frombuffer(zlib.decompress(bits), np.uint8) for bits in shared.value])
+
+
+def count_phrases(docs: DataFrame, asked: Broadcast, earlier: list[Broadcast], least: int, all_words: bool) -> DataFrame:
     """``lang, size, phrase, n`` of phrases with at least ``least`` occurrences; size 0 has all words' number."""
-    shared = docs.sparkSession.sparkContext.broadcast((now, before))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, before = shared.value
+        now, before = unpack(asked), [unpack(b) for b in earlier]
         for batch in batches:
             langs = batch.column(0)
             for lang in pc.unique(langs).to_pylist():
@@ -204,11 +214,14 @@ def frequent_phrases(docs: DataFrame, least: int = 10) -> DataFrame:
 
     ``size`` 0 has the number of all words of each ``lang``.
     """
-    sample = count_phrases(docs.sample(SAMPLE_PERCENT / 100, seed=1), Proposal(None, None), [], SAMPLE_COUNT, all_words=True)
-    now, before, counted = Proposal(bitmap(sample, 1), bitmap(sample, 2)), [], []
+    everything = share(docs, Proposal(None, None))
+    sample = count_phrases(docs.sample(SAMPLE_PERCENT / 100, seed=1), everything, [], SAMPLE_COUNT, all_words=True)
+    now, before, shared, counted = Proposal(bitmap(sample, 1), bitmap(sample, 2)), [], [], []
     while True:
-        counted.append(count_phrases(docs, now, before, least, all_words=not before))
+        asked = share(docs, now)
+        counted.append(count_phrases(docs, asked, shared, least, all_words=not shared))
         before.append(now)
+        shared = [*shared, asked]
         frequent = reduce(DataFrame.unionAll, counted)
         now = Proposal(bitmap(frequent, 1), bitmap(frequent, 2))
         # Closed once a single pass asked for phrases of all that is frequent.
