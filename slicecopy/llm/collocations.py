@@ -23,7 +23,6 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 from slicecopy.functions.joins import join_small
 from slicecopy.functions.ordering import number_rows
 from slicecopy.llm.graph import stored
-from slicecopy.llm.text import Texts, mix, slices
+from slicecopy.llm.text import Texts, mix, slices, words
 
 #: Bits of a proposal: 16 MB, whatever the corpus.
 PROPOSAL_BITS = 1 << 27
@@ -47,6 +46,13 @@ _KINDS = np.ones(256, np.uint8)
 _KINDS[[0x20, 0x09]] = 0
 _KINDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
 
+#: Every byte makes words, so that a row of a column of words is one word.
+_ANY = np.ones(256, np.uint8)
+
+#: Rows handled at once, and stretches of bytes copied at once.
+ROWS = 1000
+STRETCHES = 1 << 15
+
 COUNTED = "lang string, size int, phrase string, n long"
 
 
@@ -76,10 +82,12 @@ def has(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def word_hashes(words: pa.Array, lang: str) -> np.ndarray:
-    """A hash of each word of a language."""
-    found = pd.util.hash_array(np.array([*words.to_pylist(), lang], object), categorize=False)
-    return mix(found[:-1] ^ mix(found[-1:]))
+def word_hashes(column: pa.Array, lang: str) -> np.ndarray:
+    """A hash of each word of a language; the column has one word a row."""
+    # the language goes first, with a space so that it is not empty
+    rows = pa.concat_arrays([pa.array([lang + " "], pa.large_string()), column.cast(pa.large_string())])
+    found = np.concatenate([words(part, _ANY).hashes for part in slices(rows, lower=False)])
+    return mix(found[1:] ^ mix(found[:1]))
 
 
 def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -91,8 +99,16 @@ def strings(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
     lengths = ends - begins
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:])
-    at = np.arange(offsets[-1]) + np.repeat(begins - offsets[:-1], lengths)
-    return pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(data[at]))
+    out = np.empty(offsets[-1], np.uint8)
+    # Some at a time: the places of all bytes would take eight times their room.
+    for k in range(0, len(lengths), STRETCHES):
+        part = slice(k, k + STRETCHES)
+        first = offsets[k]
+        last = offsets[min(k + STRETCHES, len(lengths))]
+        at = np.repeat(begins[part] - (offsets[:-1][part] - first), lengths[part])
+        at += np.arange(last - first)
+        out[first:last] = data[at]
+    return pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(out))
 
 
 def find_words(texts: Texts, lang: str) -> Found:
@@ -178,11 +194,12 @@ def count_phrases(docs: DataFrame, asked: Broadcast, earlier: list[Broadcast], l
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = unpack(asked), [unpack(b) for b in earlier]
-        for batch in batches:
-            langs = batch.column(0)
-            for lang in pc.unique(langs).to_pylist():
-                for texts in slices(batch.column(1).filter(pc.equal(langs, lang))):
-                    yield from count_some(texts, lang, now, before, all_words)
+        for whole in batches:
+            for first in range(0, len(whole), ROWS):
+                langs, texts = whole.slice(first, ROWS).columns
+                for lang in pc.unique(langs).to_pylist():
+                    for part in slices(texts.filter(pc.equal(langs, lang))):
+                        yield from count_some(part, lang, now, before, all_words)
 
     counted = docs.mapInArrow(count, COUNTED).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
     return stored(counted.where((F.col("n") >= least) | (F.col("size") == 0)))
