@@ -34,12 +34,12 @@ from slicecopy.functions.ordering import number_rows
 from slicecopy.llm.graph import stored
 from slicecopy.llm.text import Texts, mix, slices, words
 
-#: Bits of a proposal: 16 MB, whatever the corpus.
-PROPOSAL_BITS = 1 << 27
+#: Bits of a proposal: 8 MB, whatever the corpus.
+PROPOSAL_BITS = 1 << 26
 
 #: Share of the texts in the sample, and occurrences there that make a proposal.
 SAMPLE_PERCENT = 10
-SAMPLE_COUNT = 2
+SAMPLE_COUNT = 4
 
 #: Bytes that end a piece (2) or a word (0) of text; all others make words.
 _KINDS = np.ones(256, np.uint8)
