@@ -137,7 +137,7 @@ def wave_copy_facts(spark: SparkSession, folder: str, wave_size: int = 50) -> Da
     target = target_store(f"{work}/t_data", FACTS)
     audit = audit_store(f"{work}/t_data_stats")
     migrate(spark, [TableCopy(FACTS, source, target)], audit, wave_size=wave_size, staging=f"{work}/staging")
-    waves = staged_waves(spark, table_staging(f"{work}/staging", 0, FACTS))
+    waves = staged_waves(spark, FACTS, table_staging(f"{work}/staging", 0, FACTS))
     return (
         audit.read(spark)
         .join(waves, ["table_name", "ddate", "id_pok", "id_oiv"])

@@ -24,9 +24,8 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from slicecopy.functions.ordering import materialize
 from slicecopy.functions.joins import join_small
 from slicecopy.functions.values import ROWS, dedupe
 from slicecopy.operators.audit import audit_records, stamp
@@ -48,19 +47,11 @@ class MigrationBlocked(RuntimeError):
 
 def audit_store(path: str) -> KeyedTable:
     """The shared audit table, keyed by (table_name, ddate, id_pok, id_oiv)."""
-    return KeyedTable(path, AUDIT, AUDIT_KEY, ("table_name",), range_layout=False)
+    return KeyedTable(path, AUDIT, AUDIT_KEY, range_layout=False, stamp_col="insert_dur_ms")
 
 
-def target_store(path: str, spec: TableSpec, *, by_date: bool = False) -> KeyedTable:
-    """A keyed target laid out by slice: partitioned on (a bucket of) the slice date.
-
-    The spec's default layout suits its data (months for daily facts).  With
-    ``by_date`` the target is partitioned on the slice date itself, so an
-    upsert rewrites only the dates it touches; that pays off when each date
-    holds many files' worth of rows.
-    """
-    if by_date:
-        return KeyedTable(path, spec.target_schema, spec.key_cols, spec.slice_cols[:1])
+def target_store(path: str, spec: TableSpec) -> KeyedTable:
+    """A keyed target laid out by slice: partitioned on (a bucket of) the slice date."""
     return KeyedTable(path, spec.target_schema, spec.key_cols, spec.partition_cols, derived=spec.derived_partitions)
 
 
@@ -162,8 +153,8 @@ def copy_table(
     ``counts`` may give the per-slice source rows (slice columns and
     ``row_count``) already computed for the copied slices.
 
-    With a ``wave_size`` the deduplicated rows are staged once to ``staging``
-    (partitioned by wave) so each wave reads only its own rows.
+    With a ``wave_size`` one job writes the files of all waves to ``staging``;
+    each wave then ends as soon as its files are moved into place.
 
     Slice counts come from a separate aggregate that reads only the slice
     columns, which for immutable files is far cheaper than caching the data.
@@ -190,15 +181,8 @@ def copy_table(
         records = audit_records(counts, spec)
         start = clock()
         if wave_size is None:
-            if target.exists(spark):
-                # the merge reduces incoming rows itself, so raw rows save a shuffle
-                touched = target.touched_filter(counts) if target.partition_cols else None
-                target.upsert(spark, keyed if snapshot else rows, touched=touched)
-            else:
-                target.upsert(spark, keyed, deduplicate=False)
-            audit.upsert(
-                spark, stamp(records, int(clock() - start)), deduplicate=False, touched=_label_filter(spec)
-            )
+            target.upsert(spark, keyed if snapshot else rows, deduplicate=not snapshot)
+            audit.upsert(spark, stamp(records, int(clock() - start)), deduplicate=False)
         else:
             if staging is None:
                 raise ValueError("a wave copy needs a staging folder")
@@ -226,53 +210,29 @@ def _copy_in_waves(
     wave_size: int,
     staging: str,
 ) -> None:
-    plan = wave_plan(counts, spec, wave_size).select(*spec.slice_cols, "row_count", "wave").persist()
-    (
-        join_small(keyed, plan.select(*spec.slice_cols, "wave"), spec.slice_cols)
-        .repartitionByRange(*spec.key_cols)
-        .sortWithinPartitions(*spec.key_cols)
-        .write.mode("overwrite")
-        .partitionBy("wave")
-        .parquet(f"{staging}/rows")
-    )
-    audit_records(plan, spec, keep=("wave",)).write.mode("overwrite").partitionBy("wave").parquet(_staged_audit(staging))
-    waves = plan.agg(F.max("wave")).first()[0] or 0
-    plan.unpersist()
-    if waves == 0:
-        return
-    staged_rows = spark.read.parquet(f"{staging}/rows")
-    staged_audit = spark.read.parquet(_staged_audit(staging))
-    # A target or audit that held nothing of this table when the copy began
-    # only ever receives slices no earlier wave wrote, so waves can append.
-    fresh_target = not target.exists(spark)
-    fresh_audit = not audit.exists(spark) or audit.read(spark).where(F.col("table_name") == spec.label).isEmpty()
-    for wave in range(1, waves + 1):
-        wave_rows = staged_rows.where(F.col("wave") == wave).drop("wave")
-        if fresh_target:
-            target.append_new(spark, wave_rows)
-        else:
-            target.upsert(spark, wave_rows, deduplicate=False)
-        elapsed = int(clock() - start)
-        wave_audit = stamp(staged_audit.where(F.col("wave") == wave).drop("wave"), elapsed)
-        if fresh_audit:
-            audit.append_new(spark, wave_audit)
-        else:
-            audit.upsert(spark, wave_audit, deduplicate=False, touched=_label_filter(spec))
+    wave_plan(counts, spec, wave_size).select(*spec.slice_cols, "row_count", "wave").write.parquet(_staged_plan(staging))
+    plan = spark.read.schema(_plan_schema(spec)).parquet(_staged_plan(staging))
+    target.stage(join_small(keyed, plan.select(*spec.slice_cols, "wave"), spec.slice_cols), f"{staging}/rows", "wave")
+    audit.stage(audit_records(plan, spec, keep=("wave",)), f"{staging}/audit", "wave")
+    first, first_audit = target.next_load(spark), audit.next_load(spark)
+    for i in range(plan.agg(F.max("wave")).first()[0] or 0):
+        target.take(spark, f"{staging}/rows/wave={i + 1}", first + i)
+        audit.take(spark, f"{staging}/audit/wave={i + 1}", first_audit + i, float(int(clock() - start)))
 
 
-def _staged_audit(staging: str) -> str:
-    return f"{staging}/audit"
+def _staged_plan(staging: str) -> str:
+    return f"{staging}/plan"
 
 
-def staged_waves(spark: SparkSession, staging: str) -> DataFrame:
-    """The wave plan of a wave copy that staged under ``staging``: audit key columns and wave."""
-    schema = StructType(list(AUDIT.fields)[:5] + [StructField("wave", IntegerType())])
-    return spark.read.schema(schema).parquet(_staged_audit(staging)).select("table_name", "ddate", "id_pok", "id_oiv", "wave")
+def _plan_schema(spec: TableSpec) -> StructType:
+    slices = [spec.target_schema[c] for c in spec.slice_cols]
+    return StructType([*slices, StructField("row_count", LongType()), StructField("wave", IntegerType())])
 
 
-def _label_filter(spec: TableSpec):
-    """The audit partition of one table."""
-    return F.col("table_name") == F.lit(spec.label)
+def staged_waves(spark: SparkSession, spec: TableSpec, staging: str) -> DataFrame:
+    """The wave plan of a wave copy that staged under ``staging``: audit key columns and wave."""
+    plan = spark.read.schema(_plan_schema(spec)).parquet(_staged_plan(staging))
+    return audit_records(plan, spec, keep=("wave",)).drop("row_count")
 
 
 @dataclass(frozen=True)
@@ -327,9 +287,15 @@ def table_staging(staging: str, index: int, spec: TableSpec) -> str:
     return f"{staging}/{index}-{spec.label.lower()}"
 
 
-def _checked_summaries(tables: Sequence[TableCopy]) -> list[DataFrame]:
-    """Slice summaries of every whole source, checked before any write."""
-    summaries = [slice_summary(t.spec, prepare(t.spec, t.source)).persist() for t in tables]
+def _checked_summaries(tables: Sequence[TableCopy], done: Sequence[DataFrame] | None = None) -> list[DataFrame]:
+    """Slice summaries of every source, checked before any write.
+
+    Rows of ``done`` slices are left out first.  A NULL slice key matches none of them.
+    """
+    rows = [prepare(t.spec, t.source) for t in tables]
+    if done is not None:
+        rows = [join_small(r, d, t.spec.slice_cols, "left_anti") for r, d, t in zip(rows, done, tables)]
+    summaries = [slice_summary(t.spec, r).persist() for r, t in zip(rows, tables)]
     problems = [p for t, summary in zip(tables, summaries) for p in summary_problems(t.spec, summary)]
     if problems:
         for summary in summaries:
@@ -364,15 +330,13 @@ def resume(
     rows are kept unchanged.  Resuming again right away adds nothing.
     """
     began = time.monotonic()
-    summaries = _checked_summaries(tables)
+    done = [done_slices(audit, spark, t.spec) for t in tables]
+    summaries = _checked_summaries(tables, done)
     try:
         for t, summary in zip(tables, summaries):
-            done = done_slices(audit, spark, t.spec)
-            # Stored before any write: the copy changes the audit table that this list comes from.
-            pending = materialize(summary.join(done, list(t.spec.slice_cols), "left_anti"))
             copy_table(
                 spark, t.spec, t.source, t.target, audit,
-                clock=clock, slices=pending.select(*t.spec.slice_cols), counts=pending,
+                clock=clock, slices=summary.select(*t.spec.slice_cols), counts=summary,
             )
     finally:
         for summary in summaries:

@@ -34,7 +34,7 @@ STREAM_AUDIT_KEY = (*AUDIT_KEY, "batch_id")
 
 
 def stream_audit_store(path: str) -> KeyedTable:
-    return KeyedTable(path, STREAM_AUDIT, STREAM_AUDIT_KEY, ("table_name",), range_layout=False)
+    return KeyedTable(path, STREAM_AUDIT, STREAM_AUDIT_KEY, range_layout=False)
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -78,11 +78,10 @@ def upsert_stream(
         spark = batch.sparkSession
         start = clock()
         rows = prepare(spec, batch)
-        keyed = dedupe(rows, spec.key_cols, spec.value_cols, count_rows=audit is not None)
         if audit is None:
-            target.upsert(spark, keyed, deduplicate=False)
+            target.upsert(spark, rows)
             return
-        keyed = keyed.persist()
+        keyed = dedupe(rows, spec.key_cols, spec.value_cols, count_rows=True).persist()
         try:
             target.upsert(spark, keyed.drop(ROWS), deduplicate=False)
             elapsed = float(int(clock() - start))
@@ -90,12 +89,7 @@ def upsert_stream(
             records = audit_records(counts, spec).withColumns(
                 {"insert_dur_ms": F.lit(elapsed), "batch_id": F.lit(batch_id).cast("bigint")}
             )
-            audit.upsert(
-                spark,
-                records.select(*STREAM_AUDIT.names),
-                deduplicate=False,
-                touched=F.col("table_name") == F.lit(spec.label),
-            )
+            audit.upsert(spark, records.select(*STREAM_AUDIT.names), deduplicate=False)
         finally:
             keyed.unpersist()
 

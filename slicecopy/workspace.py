@@ -53,3 +53,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """All paths that match a pattern, in one request to the file system."""
+    fs, hpath = _fs_path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(hpath) or []]
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, hpath = _fs_path(spark, path)
+    fs.create(hpath).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder that this run wrote to a place where nothing is yet."""
+    fs, hsource = _fs_path(spark, source)
+    htarget = _fs_path(spark, target)[1]
+    fs.mkdirs(htarget.getParent())
+    if fs.exists(htarget) or not fs.rename(hsource, htarget):
+        raise OSError(f"cannot move {source} to {target}")

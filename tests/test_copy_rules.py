@@ -1,7 +1,10 @@
 """Copy semantics on small hand-made tables (all rows below are made up for the tests)."""
 
 import glob
+import os
+import uuid
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -136,11 +139,11 @@ class FailingTable(KeyedTable):
 
     calls = 0
 
-    def append_new(self, spark, rows):
+    def take(self, spark, staged, load, stamp=None):
         FailingTable.calls += 1
         if FailingTable.calls == 2:
             raise RuntimeError("sink failed")
-        super().append_new(spark, rows)
+        super().take(spark, staged, load, stamp)
 
 
 def test_failure_leaves_finished_waves_audited_and_rerun_completes(spark, work):
@@ -265,17 +268,6 @@ def test_job_count_does_not_grow_with_slices(spark, work):
     assert counts[0] == counts[1]
 
 
-def test_date_layout_stores_the_same_rows(spark, work):
-    rows = [(20240100 + d, p, str(i), f"v{i}") for d in (1, 2, 31) for p in (0, 3) for i in range(3)]
-    src = facts(spark, rows)
-    stores = [target_store(f"{work}/m", FACTS), target_store(f"{work}/d", FACTS, by_date=True)]
-    for i, store in enumerate(stores):
-        copy_table(spark, FACTS, src, store, audit_store(f"{work}/a{i}"))
-        copy_table(spark, FACTS, facts(spark, [(20240102, 3, "0", None)]), store, audit_store(f"{work}/a{i}"))
-    assert stored(spark, stores[0]) == stored(spark, stores[1])
-    assert sorted(glob.glob(f"{work}/d/ddate=*")) == [f"{work}/d/ddate={d}" for d in (20240101, 20240102, 20240131)]
-
-
 def test_copy_runs_against_a_connector_target(spark, work):
     from slicecopy.sinks.keyed import ConnectorTable
 
@@ -318,14 +310,53 @@ def test_key_table_upsert_merges_whole_rows(spark, work):
     assert got == {"a": (8, 3000000009), "b": (2, 3000000001), "c": (3, 3000000001)}
 
 
-def test_upsert_reads_incoming_rows_once(spark, work):
+def _files(path):
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/**/*.parquet", recursive=True)}
+
+
+def test_upsert_keeps_stored_rows_while_its_source_changes(spark, work):
+    store = target_store(f"{work}/s", FACTS)
+    store.upsert(spark, facts(spark, [(20240101, 1, "a", "1"), (20240202, 1, "b", "2"), (20240202, 1, "c", "3")]).toDF(*FACTS.target_schema.names))
+    before = _files(store.path)
+
+    # Made up for the test: a source that has another row each time it is read.
+    def grow(batches):
+        name = f"{work}/reads-{uuid.uuid4().hex}"
+        open(name, "w").close()
+        n = len(glob.glob(f"{work}/reads-*"))
+        yield from batches
+        yield pd.DataFrame({"ddate": [20240202], "id_pok": [1], "id_row": [f"new{n}"], "sval": ["x"]})
+
+    source = facts(spark, [(20240101, 1, "a", "9")]).toDF(*FACTS.target_schema.names).coalesce(1)
+    store.upsert(spark, source.mapInPandas(grow, FACTS.target_schema))
+    rows = {r[:3]: r[3] for r in stored(spark, store)}
+    assert rows[(20240101, 1, "a")] == "9" and rows[(20240202, 1, "b")] == "2" and rows[(20240202, 1, "c")] == "3"
+    assert before.items() <= _files(store.path).items()
+
+
+def test_compaction_keeps_rows_and_untouched_partitions(spark, work):
+    store = target_store(f"{work}/s", FACTS)
+    names = FACTS.target_schema.names
+    store.upsert(spark, facts(spark, [(20240101, 1, "a", "1"), (20240202, 1, "b", "2"), (20240202, 1, "c", "3"), (20240303, 1, "z", "")]).toDF(*names))
+    store.upsert(spark, facts(spark, [(20240202, 1, "b", None), (20240202, 1, "b", "0")]).toDF(*names))
+    store.remove(spark, facts(spark, [(20240202, 1, "c", None), (20240303, 1, "z", None), (20250101, 1, "none", None)]).toDF(*names))
+    expected = [(20240101, 1, "a", "1"), (20240202, 1, "b", "0")]
+    assert stored(spark, store) == expected
+    store.compact(spark)
+    assert stored(spark, store) == expected
+    assert sorted(glob.glob(f"{store.path}/load=4/*=*")) == [f"{store.path}/load=4/ddate_month=202402"]
+    store.upsert(spark, facts(spark, [(20240202, 1, "c", "back")]).toDF(*names))
+    assert stored(spark, store) == [*expected, (20240202, 1, "c", "back")]
+
+
+def test_an_unfinished_load_is_not_read(spark, work):
     store = target_store(f"{work}/s", FACTS)
-    first = facts(spark, [(20240101, 1, "a", "1"), (20240101, 1, "b", "2")]).withColumnRenamed("VAL", "sval")
-    first.toDF(*FACTS.target_schema.names).write.parquet(f"{work}/new")
-    new = spark.read.parquet(f"{work}/new")
-    store.upsert(spark, new)
-    plan = store.merge(store.read(spark), new)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Relation") == 2 and "Join" not in plan
+    row = facts(spark, [(20240101, 1, "a", "1")]).toDF(*FACTS.target_schema.names)
+    store.upsert(spark, row)
+    bad = row.withColumn("sval", F.lit("2")).union(row.withColumn("id_row", F.lit(None).cast("string")))
+    with pytest.raises(Exception, match="NULL in primary-key column"):
+        store.upsert(spark, bad)
+    assert stored(spark, store) == [(20240101, 1, "a", "1")]
 
 
 def test_listed_ids_beyond_the_column_type_match_nothing(spark):
