@@ -50,3 +50,15 @@ def dedupe(
 def differs(a: Column, b: Column) -> Column:
     """True when two values differ, NULL equal only to NULL (byte-wise for strings)."""
     return ~a.eqNullSafe(b)
+
+
+def number_of(value: Column) -> Column:
+    """A value text as a double, or NULL if it is no number or too large for one.
+
+    A number may have a sign, one decimal mark (point or comma), an exponent and
+    spaces around it.
+    """
+    text = F.trim(value)
+    number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
+    is_number = text.rlike(r"\A[+-]?[0-9]+([.,][0-9]+)?([eE][+-]?[0-9]+)?\z")
+    return F.when(is_number & (F.abs(number) < F.lit(float("inf"))), number)

@@ -11,8 +11,8 @@ def facts(spark: SparkSession, folder: str, name: str = "t_data") -> DataFrame:
     return fact_source(spark, table_path(folder, name))
 
 
-def keys(spark: SparkSession, folder: str) -> DataFrame:
-    return keys_source(spark, table_path(folder, "t_keys"))
+def keys(spark: SparkSession, folder: str, name: str = "t_keys") -> DataFrame:
+    return keys_source(spark, table_path(folder, name))
 
 
 def target(spark: SparkSession, folder: str) -> DataFrame:

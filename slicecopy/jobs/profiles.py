@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slicecopy.jobs import common
 from slicecopy.jobs.sql import WHITE_CLASS, to_date, valid_date
-from slicecopy.operators import profiles
+from slicecopy.operators import profiles, totals
 from slicecopy.spec import KEYS
 
 DAILY_FACT_VOLUME_SQL = """
@@ -119,6 +119,17 @@ SELECT ddate, months_late, count(*) AS rows FROM (
 WHERE months_late > 0 GROUP BY 1, 2
 """
 
+# Monthly totals of values that are numbers, per indicator and owning body.
+INDICATOR_TOTALS_BY_BODY_SQL = r"""
+WITH f AS (SELECT DDATE // 100 * 100 + 1 AS month, ID_POK AS id_pok, ID_ROW AS id_row, trim(max(VAL), ' ') AS v
+           FROM t_data GROUP BY DDATE, ID_POK, ID_ROW),
+n AS (SELECT *, CASE WHEN regexp_full_match(v, '[+-]?[0-9]+([.,][0-9]+)?([eE][+-]?[0-9]+)?')
+                     THEN TRY_CAST(replace(v, ',', '.') AS DOUBLE) END AS x FROM f),
+k AS (SELECT DISTINCT DDATE AS month, ID_ROW AS id_row, ID_OIV AS id_oiv FROM t_keys)
+SELECT month, id_pok, id_oiv, count(*) AS facts, count(x) AS numbers, sum(x) AS total
+FROM n LEFT JOIN k USING (month, id_row) GROUP BY month, id_pok, id_oiv
+"""
+
 
 def daily_fact_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and slices per date with a running total of rows."""
@@ -190,3 +201,8 @@ def invalid_date_values(spark: SparkSession, folder: str) -> DataFrame:
 def keys_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Key-table rows whose actual date is in a later month than their report month."""
     return profiles.keys_late_rows(common.keys(spark, folder))
+
+
+def indicator_totals_by_body(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts and the total of their numbers per month, indicator and owning body."""
+    return totals.indicator_totals_by_body(common.facts(spark, folder), common.keys(spark, folder))

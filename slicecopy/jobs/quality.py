@@ -138,6 +138,19 @@ FROM z JOIN (SELECT DDATE, ID_POK, ID_ROW, count(*) AS n FROM t_data GROUP BY 1,
 GROUP BY 1, 2, 3 HAVING count(*) > 1
 """
 
+# Runs of equal reports: a new period starts where the last one differs or a report is missing.
+KEYS_VALIDITY_PERIODS_SQL = f"""
+WITH k AS ({COPY_KEYS_SQL}),
+reports AS (SELECT ddate, row_number() OVER (ORDER BY ddate) AS report FROM (SELECT DISTINCT ddate FROM k)),
+s AS (SELECT k.*, report, row(id_org, id_class_grbs, id_gp, id_budget, id_industry, id_territory, id_uk, id_serv_work, id_msp, id_pref, id_income_budget, id_gu_type) AS state FROM k JOIN reports USING (ddate)),
+f AS (SELECT *, lag(report) OVER w IS DISTINCT FROM report - 1 OR lag(state) OVER w IS DISTINCT FROM state AS starts
+      FROM s WINDOW w AS (PARTITION BY id_oiv, id_row ORDER BY ddate)),
+p AS (SELECT *, sum(CAST(starts AS INT)) OVER (PARTITION BY id_oiv, id_row ORDER BY ddate) AS period FROM f)
+SELECT id_oiv, id_row, min(ddate) AS valid_from, max(ddate) AS valid_to, count(*) AS reports,
+       any_value(id_org), any_value(id_class_grbs), any_value(id_gp), any_value(id_budget), any_value(id_industry), any_value(id_territory), any_value(id_uk), any_value(id_serv_work), any_value(id_msp), any_value(id_pref), any_value(id_income_budget), any_value(id_gu_type)
+FROM p GROUP BY id_oiv, id_row, period
+"""
+
 
 def fact_value_forms(spark: SparkSession, folder: str) -> DataFrame:
     """How fact values are written per indicator: numbers, padded numbers, text, blanks, NULLs."""
@@ -169,6 +182,11 @@ def keys_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.keys_duplicate_rows(common.keys(spark, folder))
 
 
+def keys_validity_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of consecutive reports in which an object's classifiers stayed the same."""
+    return history.validity_periods(common.keys(spark, folder))
+
+
 def quarantine_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Split facts into a clean staging table and a quarantine table; return the quarantine."""
     work = run_dir(spark, "quarantine_fact_rows")

@@ -211,3 +211,8 @@ def predict_remaining_time(spark: SparkSession, folder: str) -> DataFrame:
     audit = common.audit(spark, folder)
     pending = reconcile.pending_slices(_current(spark, folder), audit)
     return estimates.predict_remaining(pending, estimates.duration_model(audit))
+
+
+def reconcile_key_hashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashes of each key-table slice in source and target."""
+    return reconcile.key_slice_hashes(common.keys(spark, folder), common.keys(spark, folder, "t_keys_target"))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from slicecopy.jobs import common
 from slicecopy.operators import transforms
-from slicecopy.operators.slices import allowed_slices, distinct_slices, slice_order as number_slices, slice_row_counts as count_rows
+from slicecopy.operators.slices import allowed_slices, discovered_slices, distinct_slices, slice_order as number_slices, slice_row_counts as count_rows
 from slicecopy.plans.migrate import target_store
 from slicecopy.sources.jdbc import declared_types, read_range
 from slicecopy.sources.tables import bind
-from slicecopy.spec import FACT_SOURCE, FACT_TARGET, FACTS, KEYS
+from slicecopy.spec import FACT_SOURCE, FACT_TARGET, FACTS, KEY_TABLE, KEYS
 from slicecopy.workspace import run_dir
 
 # The slice with the most rows, ties to the smallest (ddate, id_pok).
@@ -21,6 +21,10 @@ FACT_SLICES_SQL = "SELECT DISTINCT DDATE AS ddate, ID_POK AS id_pok FROM t_data"
 KEYS_SLICES_SQL = "SELECT DISTINCT DDATE AS ddate, ID_OIV AS id_oiv FROM t_keys"
 SLICE_ROW_COUNTS_SQL = "SELECT DDATE AS ddate, ID_POK AS id_pok, count(*) AS row_count FROM t_data GROUP BY 1, 2"
 KEYS_SLICE_ROW_COUNTS_SQL = "SELECT DDATE AS ddate, ID_OIV AS id_oiv, count(*) AS row_count FROM t_keys GROUP BY 1, 2"
+DISCOVER_SOURCE_SLICES_SQL = """
+SELECT 'T_DATA' AS table_name, DDATE AS ddate, CAST(ID_POK AS BIGINT) AS slice_id, count(*) AS row_count FROM t_data GROUP BY 1, 2, 3
+UNION ALL SELECT 'T_KEYS', DDATE, ID_OIV, count(*) FROM t_keys GROUP BY 1, 2, 3
+"""
 SLICE_ORDER_SQL = """
 SELECT ddate, id_pok, CAST(row_number() OVER (ORDER BY ddate, id_pok) AS INT) AS slice_pos
 FROM (SELECT DISTINCT DDATE AS ddate, ID_POK AS id_pok FROM t_data)
@@ -114,6 +118,15 @@ def keys_slice_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_rows(common.keys(spark, folder), ["ddate", "id_oiv"])
 
 
+def discover_source_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """The slices of both source tables with their sizes, from one grouped read each.
+
+    Over JDBC the database does the grouping (``sources/jdbc.py``).
+    """
+    facts = discovered_slices(common.facts(spark, folder), FACTS)
+    return facts.unionByName(discovered_slices(common.keys(spark, folder), KEY_TABLE))
+
+
 def slice_order(spark: SparkSession, folder: str) -> DataFrame:
     """Fact slices numbered in copy order (date, then indicator)."""
     return number_slices(fact_slices(spark, folder), ["ddate", "id_pok"])
@@ -124,10 +137,10 @@ def sort_within_slice(spark: SparkSession, folder: str) -> DataFrame:
     work = run_dir(spark, "sort_within_slice")
     rows = common.facts(spark, folder).select("ddate", "id_pok", "id_row")
     numbered = transforms.sort_within_slice(rows, ["ddate", "id_pok"], "id_row")
+    # Numbering has brought neighbours together, so the rows need not move again.
     (
-        numbered.repartitionByRange("ddate", "id_pok", "row_pos")
-        .sortWithinPartitions("ddate", "id_pok", "row_pos")
-        .withColumn("ddate_month", (F.col("ddate") / 100).cast("int"))
+        numbered.withColumn("ddate_month", (F.col("ddate") / 100).cast("int"))
+        .sortWithinPartitions("ddate_month", "ddate", "id_pok", "row_pos")
         .write.partitionBy("ddate_month")
         .parquet(f"{work}/sorted")
     )
@@ -203,13 +216,13 @@ def slice_allowlist(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def jdbc_query_scan(spark: SparkSession, folder: str, first: int = 20240101, last: int = 20240131, parts: int = 4) -> DataFrame:
-    """Fact rows of a date range read through disjoint range predicates.
+def jdbc_query_scan(spark: SparkSession, folder: str, first: int = 20240101, last: int = 20240131) -> DataFrame:
+    """Fact rows of a date range.
 
-    Over JDBC each predicate is one partition's query; over files the same
-    predicates become pushed-down filters (see :func:`read_range`).
+    Over JDBC disjoint predicates give one query per partition; over files one
+    filtered scan runs in parallel over their splits.
     """
-    return read_range(common.facts(spark, folder), "ddate", first, last, parts)
+    return read_range(common.facts(spark, folder), "ddate", first, last)
 
 
 def jdbc_type_override(spark: SparkSession, folder: str) -> DataFrame:

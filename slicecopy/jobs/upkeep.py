@@ -14,7 +14,8 @@ from slicecopy.jobs import common
 from slicecopy.jobs.migration import both_tables
 from slicecopy.plans.migrate import audit_store, migrate, resume, target_store
 from slicecopy.plans.refresh import upsert_into_target
-from slicecopy.spec import FACTS
+from slicecopy.plans.sync import sync
+from slicecopy.spec import FACTS, KEY_TABLE
 from slicecopy.streaming.copy import file_stream, upsert_stream
 
 
@@ -51,3 +52,20 @@ def stream_delta(spark: SparkSession, folder: str, target_dir: str, checkpoint_d
     target = target_store(target_dir, FACTS)
     upsert_stream(file_stream(spark, folder, name), FACTS, target, checkpoint_dir).awaitTermination()
     return target.read(spark)
+
+
+def sync_targets(spark: SparkSession, folder: str, fact_target_dir: str, keys_target_dir: str, audit_dir: str) -> DataFrame:
+    """Make both targets hold what a fresh copy would; return the slices that differed."""
+    facts, keys = both_tables(spark, folder, "")
+    tables = [
+        replace(facts, target=target_store(fact_target_dir, FACTS)),
+        replace(keys, target=target_store(keys_target_dir, KEY_TABLE)),
+    ]
+    return sync(spark, tables, audit_store(audit_dir))
+
+
+def compact_target(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Merge the loads of the fact target where several wrote to one partition; return the target."""
+    target = target_store(target_dir, FACTS)
+    target.compact(spark)
+    return target.read(spark)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slicecopy.functions.joins import small_side
-from slicecopy.functions.ordering import previous_in_order
+from slicecopy.functions.joins import join_small, small_side
+from slicecopy.functions.ordering import number_rows, previous_in_order
 from slicecopy.functions.values import dedupe, keep_first_desc
 from slicecopy.spec import KEY_TABLE, KEYS
 
@@ -94,3 +94,22 @@ def org_span(keys: DataFrame) -> DataFrame:
         )
         .where(F.size("oivs") >= 2)
     )
+
+
+def validity_periods(keys: DataFrame) -> DataFrame:
+    """Runs of an object's rows that agree in all classifiers and skip no report date.
+
+    A report date is any ``ddate`` of ``keys``.  Within the rows of one object
+    with the same classifiers, the number of the report minus the row's own
+    position stays the same for as long as no report is skipped.
+    """
+    rows = dedupe(keys, KEY_TABLE.key_cols, KEY_TABLE.value_cols)
+    reports = number_rows(keys.select("ddate").distinct(), ["ddate"], pos_col="_report")
+    state = [*OBJECT, *COMPARED]
+    place = F.row_number().over(Window.partitionBy(*state).orderBy("ddate"))
+    # the calendar is small: broadcast it so rows are not shuffled by date
+    runs = join_small(rows, reports, ["ddate"]).withColumn("_run", F.col("_report") - place)
+    periods = runs.groupBy(*state, "_run").agg(
+        F.min("ddate").alias("valid_from"), F.max("ddate").alias("valid_to"), F.count(F.lit(1)).alias("reports")
+    )
+    return periods.select(*OBJECT, "valid_from", "valid_to", "reports", *COMPARED)

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slicecopy.functions.ordering import number_rows
 from slicecopy.functions.values import ROWS, dedupe, differs
 from slicecopy.operators.slices import labelled_slice_counts
-from slicecopy.spec import AUDIT, FACTS, KEY_TABLE, TableSpec
+from slicecopy.spec import AUDIT, FACTS, KEY_TABLE, KEYS, TableSpec
 
 KEY = list(FACTS.key_cols)
 SLICE = list(FACTS.slice_cols)
@@ -102,6 +103,24 @@ def slice_checksums(facts: DataFrame, target: DataFrame) -> DataFrame:
     return j.select(*SLICE, "source_checksum", "target_checksum", same.alias("same"))
 
 
+def record_checksum(record: StructType) -> Column:
+    """CRC-32 of a whole row: its columns as text with byte 0x1F between them, NULL as byte 0x00."""
+    texts = [F.coalesce(F.encode(F.col(c).cast("string"), "UTF-8"), F.unhex(F.lit("00"))) for c in record.names]
+    between = F.unhex(F.lit("1F"))
+    return F.crc32(F.concat(texts[0], *[part for text in texts[1:] for part in (between, text)]))
+
+
+def key_slice_hashes(keys: DataFrame, target: DataFrame) -> DataFrame:
+    """Sums of row checksums per key-table slice in source and target, which row order doesn't change."""
+    source = dedupe(keys, KEY_TABLE.key_cols, KEY_TABLE.value_cols)
+    sides = [
+        rows.groupBy(*KEY_TABLE.slice_cols).agg(F.sum(record_checksum(KEYS)).cast("bigint").alias(name))
+        for rows, name in ((source, "source_hash"), (target, "target_hash"))
+    ]
+    same = F.coalesce(F.col("source_hash") == F.col("target_hash"), F.lit(False))
+    return sides[0].join(sides[1], list(KEY_TABLE.slice_cols), "full").withColumn("same", same)
+
+
 def delta_classes(delta: DataFrame, target: DataFrame) -> DataFrame:
     d = reduced_source(delta, "delta_val")
     tgt = target.select(*KEY, F.col("sval").alias("target_sval"), F.lit(True).alias("_in_tgt"))

@@ -62,6 +62,14 @@ def restrict_to_slices(df: DataFrame, slices: DataFrame, slice_cols: Sequence[st
     return join_small(df, keys, slice_cols, "left_semi")
 
 
+def discovered_slices(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The slices of one source table and their rows; fails if a slice key is NULL."""
+    found = labelled_slice_counts(df, spec)
+    message = F.lit(f"{spec.label} has rows with a NULL slice key")
+    checked = {c: F.when(F.isnull(c), F.raise_error(message)).otherwise(F.col(c)) for c in ("ddate", "slice_id")}
+    return found.withColumns(checked)
+
+
 def labelled_slice_counts(df: DataFrame, spec: TableSpec, id_name: str = "slice_id") -> DataFrame:
     """(table_name, ddate, slice_id BIGINT, row_count) for one source table."""
     date_col, id_col = spec.slice_cols

@@ -57,12 +57,17 @@ def target_store(path: str, spec: TableSpec) -> KeyedTable:
 
 @dataclass(frozen=True)
 class TableCopy:
-    """One table of a migration: its spec, bound-or-raw source and target."""
+    """One table of a migration: its spec, bound-or-raw source and target.
+
+    ``summary`` may bring the slice summary from the source itself, so that
+    planning the copy fetches no rows (see ``sources/jdbc.py``).
+    """
 
     spec: TableSpec
     source: DataFrame
     target: KeyedTable
     slices: DataFrame | None = None
+    summary: DataFrame | None = None
 
 
 # ---------------------------------------------------------------- validation
@@ -216,7 +221,7 @@ def _copy_in_waves(
     audit.stage(audit_records(plan, spec, keep=("wave",)), f"{staging}/audit", "wave")
     first, first_audit = target.next_load(spark), audit.next_load(spark)
     for i in range(plan.agg(F.max("wave")).first()[0] or 0):
-        target.take(spark, f"{staging}/rows/wave={i + 1}", first + i)
+        target.take(spark, f"{staging}/rows/wave={i + 1}", first + i, i + 1)
         audit.take(spark, f"{staging}/audit/wave={i + 1}", first_audit + i, float(int(clock() - start)))
 
 
@@ -259,7 +264,7 @@ def migrate(
     audit table read back and the total run time in seconds.
     """
     began = time.monotonic()
-    summaries = _checked_summaries(tables)
+    summaries = checked_summaries(tables)
     try:
         for i, (t, summary) in enumerate(zip(tables, summaries)):
             counts = summary if t.slices is None else restrict_to_slices(summary, t.slices, t.spec.slice_cols)
@@ -287,15 +292,17 @@ def table_staging(staging: str, index: int, spec: TableSpec) -> str:
     return f"{staging}/{index}-{spec.label.lower()}"
 
 
-def _checked_summaries(tables: Sequence[TableCopy], done: Sequence[DataFrame] | None = None) -> list[DataFrame]:
+def checked_summaries(tables: Sequence[TableCopy], done: Sequence[DataFrame] | None = None) -> list[DataFrame]:
     """Slice summaries of every source, checked before any write.
 
     Rows of ``done`` slices are left out first.  A NULL slice key matches none of them.
     """
-    rows = [prepare(t.spec, t.source) for t in tables]
-    if done is not None:
-        rows = [join_small(r, d, t.spec.slice_cols, "left_anti") for r, d, t in zip(rows, done, tables)]
-    summaries = [slice_summary(t.spec, r).persist() for r, t in zip(rows, tables)]
+    summaries = []
+    for i, t in enumerate(tables):
+        rows = prepare(t.spec, t.source) if t.summary is None else t.summary
+        if done is not None:
+            rows = join_small(rows, done[i], t.spec.slice_cols, "left_anti")
+        summaries.append((slice_summary(t.spec, rows) if t.summary is None else rows).persist())
     problems = [p for t, summary in zip(tables, summaries) for p in summary_problems(t.spec, summary)]
     if problems:
         for summary in summaries:
@@ -331,7 +338,7 @@ def resume(
     """
     began = time.monotonic()
     done = [done_slices(audit, spark, t.spec) for t in tables]
-    summaries = _checked_summaries(tables, done)
+    summaries = checked_summaries(tables, done)
     try:
         for t, summary in zip(tables, summaries):
             copy_table(

@@ -13,8 +13,8 @@ write, so :class:`KeyedTable` keeps every load and lets the latest one win:
 * :meth:`KeyedTable.compact` writes those partitions anew as a load of their own,
   before which earlier loads no longer count.
 
-A load counts once its ``_SUCCESS`` file exists, so readers see all of it or
-nothing, and a lost executor or a stopped job leaves the table as it was.  A NULL
+A load counts once its ``_SUCCESS`` file exists or its folder was moved into
+place, so readers see all of it or nothing, and a lost executor or a stopped job leaves the table as it was.  A NULL
 in any key column fails the write.  A single writer per table is assumed.  Files
 of earlier loads stay until the owner of the folder removes them.
 
@@ -54,8 +54,8 @@ class KeyedTable:
     With ``range_layout`` (the default) rows are range-partitioned on the key
     before the write, giving balanced tasks and few files per partition.  A
     table of aggregate-sized rows, such as an audit with one row per slice,
-    can skip that shuffle.  ``stamp_col`` names a column whose value a moved
-    load (see :meth:`take`) may carry in its folder's name.
+    can skip that shuffle.  A load that was moved into place (see :meth:`take`)
+    carries the value of ``stamp_col`` in a folder's name.
     """
 
     path: str
@@ -65,7 +65,7 @@ class KeyedTable:
     write_options: dict[str, str] = field(default_factory=dict)
     derived: tuple[tuple[str, str], ...] = ()
     range_layout: bool = True
-    stamp_col: str | None = None
+    stamp_col: str = "wave"
 
     @property
     def value_cols(self) -> tuple[str, ...]:
@@ -73,7 +73,7 @@ class KeyedTable:
 
     def loads(self, spark: SparkSession) -> list[int]:
         """Numbers of all finished loads, in order."""
-        return sorted(_number(p) for p in matching_paths(spark, f"{self.path}/{LOAD}=*/_SUCCESS"))
+        return sorted(_number(p) for p in matching_paths(spark, f"{self.path}/{LOAD}=*/{{_SUCCESS,{self.stamp_col}=*}}"))
 
     def exists(self, spark: SparkSession) -> bool:
         return bool(self.loads(spark))
@@ -86,9 +86,7 @@ class KeyedTable:
         # (a BIGINT partition value would otherwise come back as INT).
         extra = [StructField(name, IntegerType()) for name, _ in self.derived]
         schema = StructType([*self.schema.fields, *extra, StructField(DELETED, BooleanType()), StructField(LOAD, IntegerType())])
-        stamped = set()
-        if self.stamp_col:
-            stamped = {_number(p) for p in matching_paths(spark, f"{self.path}/{LOAD}=*/{self.stamp_col}=*")}
+        stamped = {_number(p) for p in matching_paths(spark, f"{self.path}/{LOAD}=*/{self.stamp_col}=*")}
         # Folders with and without a stamp differ in depth and can't be read together.
         groups = [[n for n in loads if (n in stamped) == both] for both in (False, True)]
         reader = spark.read.schema(schema).option("basePath", self.path)
@@ -100,7 +98,7 @@ class KeyedTable:
         history = defaultdict(list)
         if self.partition_cols:
             name = self.partition_cols[0]
-            for path in matching_paths(spark, f"{self.path}/{LOAD}=*/{name}=*"):
+            for path in matching_paths(spark, f"{self.path}/{LOAD}=*/{{,{self.stamp_col}=*/}}{name}=*"):
                 history[path.rsplit("=", 1)[1]].append(_number(path))
         else:
             history[None] = loads
@@ -203,14 +201,12 @@ class KeyedTable:
         """Write future loads side by side under ``folder``, one per value of the column ``by``."""
         self._write(self._checked(rows), folder, (by,))
 
-    def take(self, spark: SparkSession, staged: str, load: int, stamp: float | None = None) -> None:
+    def take(self, spark: SparkSession, staged: str, load: int, stamp: float) -> None:
         """Make one staged load part of the table, as number ``load``, by moving its folder.
 
-        ``stamp`` is the value of ``stamp_col`` in all its rows.
+        ``stamp`` is the value of ``stamp_col`` in all its rows, if the table has that column.
         """
-        folder = self.folder(load)
-        move(spark, staged, folder if stamp is None else f"{folder}/{self.stamp_col}={stamp}")
-        mark(spark, f"{folder}/_SUCCESS")
+        move(spark, staged, f"{self.folder(load)}/{self.stamp_col}={stamp}")
 
 
 def _number(path: str) -> int:
@@ -234,7 +230,7 @@ class ConnectorTable:
     key_cols: tuple[str, ...]
     value_cols: tuple[str, ...]
     mode: str = "append"
-    stamp_col: str | None = None
+    stamp_col: str = "wave"
 
     def exists(self, spark: SparkSession) -> bool:
         return True
@@ -250,9 +246,9 @@ class ConnectorTable:
     def next_load(self, spark: SparkSession) -> int:
         return 1
 
-    def take(self, spark: SparkSession, staged: str, load: int, stamp: float | None = None) -> None:
-        rows = spark.read.parquet(staged)
-        self.upsert(spark, rows if stamp is None else rows.withColumn(self.stamp_col, F.lit(stamp)), deduplicate=False)
+    def take(self, spark: SparkSession, staged: str, load: int, stamp: float) -> None:
+        rows = spark.read.parquet(staged).withColumn(self.stamp_col, F.lit(stamp))
+        self.upsert(spark, rows, deduplicate=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self.format).options(**self.options).load()

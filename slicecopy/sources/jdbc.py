@@ -9,38 +9,24 @@ that every declared name exists, because the option silently ignores unknown
 names.
 
 File sources need none of this: their splits already parallelise the scan, and
-:func:`read_range` applies the same disjoint predicates as pushed-down filters.
+:func:`read_range` filters it once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from slicecopy.sources.tables import bind, match_columns
+from slicecopy.spec import TableSpec
 
 DEFAULT_FETCH_SIZE = 30000
 
 
-def split_range(lo: int, hi: int, parts: int) -> list[tuple[int, int]]:
-    """Cut the inclusive integer range [lo, hi] into at most ``parts`` pieces."""
-    if hi < lo:
-        return []
-    parts = max(1, min(parts, hi - lo + 1))
-    width, extra = divmod(hi - lo + 1, parts)
-    out, start = [], lo
-    for i in range(parts):
-        end = start + width + (1 if i < extra else 0) - 1
-        out.append((start, end))
-        start = end + 1
-    return out
-
-
 def _date(value: int) -> date:
     """The calendar day at or near a ``yyyyMMdd`` number."""
     return date(max(1, value // 10000), min(12, max(1, value // 100 % 100)), min(28, max(1, value % 100)))
@@ -69,11 +55,6 @@ def range_predicates_sql(column: str, lo: int, hi: int, parts: int, quote: str =
     return [f"{ident} >= {int(a)} AND {ident} <= {int(b)}" for a, b in split_dates(int(lo), int(hi), parts)]
 
 
-def range_predicates(column: str, lo: int, hi: int, parts: int) -> list[Column]:
-    """The same split as Column predicates, for DataFrame sources."""
-    return [F.col(column).between(a, b) for a, b in split_range(int(lo), int(hi), parts)]
-
-
 def read_jdbc(
     spark: SparkSession,
     url: str,
@@ -158,19 +139,30 @@ def read_table_in_ranges(
     return read_jdbc_typed(spark, url, table, record, predicates, properties, fetch_size=fetch_size)
 
 
-def read_range(df: DataFrame, column: str, lo: int, hi: int, parts: int = 1) -> DataFrame:
+def slice_summary_at_source(
+    spark: SparkSession, url: str, table: str, spec: TableSpec, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Slices of a table with their rows and NULL row ids, counted by the source.
+
+    One request; only one row per slice leaves the source.  Names go out
+    unquoted, so that their case doesn't matter.
+    """
+    date_col, id_col = spec.slice_cols
+    query = (
+        f"(SELECT {date_col}, {id_col}, COUNT(*) AS row_count, COUNT(*) - COUNT({spec.sort_col}) AS null_row_ids"
+        f" FROM {table} GROUP BY {date_col}, {id_col}) s"
+    )
+    counts = [StructField("row_count", LongType()), StructField("null_row_ids", LongType())]
+    record = StructType([*[spec.target_schema[c] for c in spec.slice_cols], *counts])
+    return bind(spark.read.jdbc(url, query, properties={**(properties or {})}), record)
+
+
+def read_range(df: DataFrame, column: str, lo: int, hi: int) -> DataFrame:
     """Rows of a DataFrame source with ``lo <= column <= hi``.
 
-    With ``parts > 1`` the range is read through that many disjoint pushed-down
-    filters, each its own scan; this pays off when the source is partitioned
-    on ``column`` (each scan then lists only its own directories).  For an
-    unpartitioned file keep ``parts=1``: one filtered scan already runs in
-    parallel over the file splits.
+    One filtered scan, which runs in parallel over the splits of the files.
     """
-    branches = [df.where(p) for p in range_predicates(column, lo, hi, parts)]
-    if not branches:
-        return df.where(F.lit(False))
-    return reduce(DataFrame.unionAll, branches)
+    return df.where(F.col(column).between(lo, hi))
 
 
 def declared_types(df: DataFrame, record: StructType) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-TABLES = ["t_data", "t_data_delta", "t_data_target", "t_data_stats", "copy_scope", "t_keys"]
+TABLES = ["t_data", "t_data_delta", "t_data_target", "t_data_stats", "copy_scope", "t_keys", "t_keys_target"]
 
 
 def duck(folder):

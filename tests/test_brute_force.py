@@ -6,8 +6,12 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from slicecopy.functions.values import number_of
 from slicecopy.jobs import estimates, migration, reconcile, streams
+from slicecopy.jobs.migration import COPY_KEYS_SQL
+from slicecopy.jobs.slices import sort_within_slice
 from tests.oracle import duck
 
 
@@ -141,3 +145,35 @@ def test_value_forms_on_made_up_values(spark):
     got = {r["form"]: r["rows"] for r in value_forms(df).collect()}
     assert got == {"integer": 1, "decimal_point": 1, "decimal_comma": 1, "exponent": 1, "padded_number": 1,
                    "text": 2, "blank": 2, "null": 1, "long_text": 1}
+
+
+def test_key_slice_hashes_equal_a_plain_version(spark, small):
+    con = duck(small)
+
+    def hashes(rows):
+        out = {}
+        for row in rows:
+            text = b"\x1f".join(b"\x00" if v is None else str(v).encode() for v in row)
+            out[row[0], row[3]] = out.get((row[0], row[3]), 0) + zlib.crc32(text)
+        return out
+
+    source = hashes(con.execute(COPY_KEYS_SQL).fetchall())
+    target = hashes(con.execute("SELECT * FROM t_keys_target").fetchall())
+    expected = {k: (source.get(k), target.get(k), k in source and source[k] == target.get(k)) for k in source.keys() | target.keys()}
+    assert {(r[0], r[1]): tuple(r)[2:] for r in reconcile.reconcile_key_hashes(spark, small).collect()} == expected
+
+
+def test_rows_within_a_slice_are_stored_in_order(spark, small):
+    for path in sort_within_slice(spark, small).inputFiles():
+        rows = pq.read_table(path.removeprefix("file://"), columns=["ddate", "id_pok", "row_pos"], partitioning=None).to_pylist()
+        keys = [tuple(r.values()) for r in rows]
+        assert keys == sorted(keys)
+
+
+def test_numbers_in_value_texts(spark):
+    # made-up values: what counts as a number, and what doesn't
+    numbers = {"1,5": 1.5, " -12.3 ": -12.3, "1.234E+03": 1234.0, "+7": 7.0, "0": 0.0}
+    others = ["1.000.000", "12 345,6", "", " ", "n/a", "1.", ".5", "1e999", "NaN", "\t1", "٣", None]
+    df = spark.createDataFrame([(v,) for v in [*numbers, *others]], "v string")
+    got = {r.v: r.x for r in df.select("v", number_of(F.col("v")).alias("x")).collect()}
+    assert got == {**numbers, **dict.fromkeys(others)}

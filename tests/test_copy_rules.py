@@ -139,7 +139,7 @@ class FailingTable(KeyedTable):
 
     calls = 0
 
-    def take(self, spark, staged, load, stamp=None):
+    def take(self, spark, staged, load, stamp):
         FailingTable.calls += 1
         if FailingTable.calls == 2:
             raise RuntimeError("sink failed")

@@ -12,7 +12,7 @@ from slicecopy.functions.dates import is_valid_yyyymmdd
 from slicecopy.functions.ordering import number_rows, previous_in_order
 from slicecopy.functions.quantiles import exact_quantiles
 from slicecopy.operators.reconcile import row_checksum
-from slicecopy.sources.jdbc import range_predicates_sql, split_range, split_dates
+from slicecopy.sources.jdbc import range_predicates_sql, split_dates
 
 
 def _valid(v):
@@ -78,14 +78,6 @@ def test_checksum_is_crc32_of_the_documented_bytes(spark):
     assert got == want
 
 
-@given(st.integers(-50, 50), st.integers(0, 100), st.integers(1, 12))
-def test_split_range_is_disjoint_and_covering(lo, width, parts):
-    hi = lo + width
-    pieces = split_range(lo, hi, parts)
-    covered = [x for a, b in pieces for x in range(a, b + 1)]
-    assert covered == list(range(lo, hi + 1))
-
-
 @given(st.integers(20190101, 20241231), st.integers(0, 60000), st.integers(1, 40))
 def test_split_dates_is_disjoint_and_covering(lo, width, parts):
     pieces = split_dates(lo, lo + width, parts)

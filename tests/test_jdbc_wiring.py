@@ -6,9 +6,10 @@ with made-up rows.
 
 import pytest
 
+from slicecopy.plans.migrate import TableCopy, audit_store, migrate, target_store
 from slicecopy.sources import jdbc
 from slicecopy.sources.tables import SchemaMismatch
-from slicecopy.spec import FACT_SOURCE
+from slicecopy.spec import FACT_SOURCE, FACTS
 
 
 class FakeReader:
@@ -51,3 +52,23 @@ def test_empty_table_reads_only_null_partition(spark):
 def test_declared_names_must_exist():
     with pytest.raises(SchemaMismatch):
         jdbc.declared_schema_ddl(FACT_SOURCE, ["DDATE", "ID_POK", "ID_ROW"])
+
+
+def test_slices_are_grouped_by_the_source_in_one_request(spark, work):
+    calls = []
+
+    class Reader:
+        def jdbc(self, url, table, properties=None):
+            calls.append(table)
+            # made-up answer of a database: upper-case names, one row per slice
+            return spark.createDataFrame([(20240101, 1, 3, 0), (20240102, 1, 1, 0)], "DDATE INT, ID_POK INT, ROW_COUNT BIGINT, NULL_ROW_IDS BIGINT")
+
+    class Session:
+        read = Reader()
+
+    summary = jdbc.slice_summary_at_source(Session(), "jdbc:x", "T_DATA", FACTS)
+    assert len(calls) == 1 and calls[0].endswith("FROM T_DATA GROUP BY ddate, id_pok) s")
+    source = spark.createDataFrame([(20240101, 1, i, "x") for i in "aab"] + [(20240102, 1, "c", "y")], "DDATE INT, ID_POK INT, ID_ROW STRING, VAL STRING")
+    copy = TableCopy(FACTS, source, target_store(f"{work}/t", FACTS), summary=summary)
+    audit = migrate(spark, [copy], audit_store(f"{work}/a")).audit
+    assert sorted((r.ddate, r.row_count) for r in audit.collect()) == [(20240101, 3), (20240102, 1)]

@@ -19,9 +19,9 @@ def test_projection_reads_only_needed_columns(spark, small):
     assert "ReadSchema: struct<ID_ROW:string,VAL:string>" in plan
 
 
-def test_range_read_pushes_each_predicate(spark, small):
+def test_range_read_is_one_filtered_scan(spark, small):
     plan = _plan(slices.jdbc_query_scan(spark, small))
-    assert plan.count("GreaterThanOrEqual(DDATE") == 4
+    assert plan.count("FileScan") == 1 and "GreaterThanOrEqual(DDATE" in plan
 
 
 def test_counts_use_partial_aggregation(spark, small):

@@ -1,8 +1,9 @@
 """Jobs on an existing target and audit, against SQL over the same tables."""
 
 from slicecopy.jobs import common, upkeep
+from slicecopy.jobs.migration import COPY_FACTS_SQL, COPY_KEYS_SQL
 from slicecopy.plans.migrate import audit_store, target_store
-from slicecopy.spec import FACTS
+from slicecopy.spec import FACTS, KEY_TABLE
 from tests.oracle import assert_same, duck
 
 UPSERTED = """
@@ -50,3 +51,19 @@ def test_resume_twice_adds_nothing(spark, small, work):
     rows = sorted(tuple(r)[:5] for r in first.collect())
     second = upkeep.resume_run(spark, small, work)
     assert sorted(tuple(r)[:5] for r in second.collect()) == rows
+
+
+def test_sync_repairs_both_targets_once(spark, small, work):
+    facts = _existing_target(spark, small, work)
+    keys = target_store(f"{work}/t_keys", KEY_TABLE)
+    keys.upsert(spark, common.keys(spark, small, "t_keys_target"))
+    repaired = upkeep.sync_targets(spark, small, facts.path, keys.path, f"{work}/audit")
+    assert repaired.groupBy().sum("deleted").first()[0] > 0
+    assert_same(facts.read(spark), duck(small), COPY_FACTS_SQL)
+    assert_same(keys.read(spark), duck(small), COPY_KEYS_SQL)
+    assert audit_store(f"{work}/audit").read(spark).count() == repaired.count()
+    assert upkeep.sync_targets(spark, small, facts.path, keys.path, f"{work}/audit").count() == 0
+    before = len(facts.loads(spark))
+    upkeep.compact_target(spark, facts.path)
+    assert_same(facts.read(spark), duck(small), COPY_FACTS_SQL)
+    assert len(facts.loads(spark)) == before + 1
