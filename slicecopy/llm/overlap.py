@@ -269,13 +269,22 @@ def may_be_similar(pairs: DataFrame, described: DataFrame, percent: int) -> Data
 def pivot_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """Each list's sets against its pivot, unless they are in one component already.
 
-    The pivot has the smallest hash, so that the lists of one group agree on it.
+    The pivot is the most central set, so that the lists of one group agree on it.
     """
-    chance = F.xxhash64("class")
-    pivot = lists.groupBy("shingle").agg(F.min(F.struct(chance.alias("h"), "class", "n", "component", "sketch")).alias("p"))
+    pivot = lists.groupBy("shingle").agg(F.max(F.struct("central", "class", "n", "component", "sketch")).alias("p"))
     return pairs_of(lists, pivot.select("shingle", "p.*"), percent)
 
 
+def with_centrality(lists: DataFrame) -> DataFrame:
+    """Adds ``central``: how many sets share a set's listed shingles, in proportion to its size.
+
+    Of near copies, the text with the fewest changes of its own comes first.
+    """
+    members = lists.groupBy("shingle").agg(F.count("*").alias("members"))
+    central = lists.join(members, "shingle").groupBy("class").agg((F.sum("members") / F.max("n")).alias("central"))
+    return lists.join(central, "class")
+
+
 def remaining_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """All pairs of a list in different components.
 
@@ -303,7 +312,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     shared = prefix.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     lists = stored(prefix.join(shared, "shingle", "left_semi").distinct())
     sketches = described.where("class is not null").groupBy("class").agg(F.first("sketch").alias("sketch"))
-    lists = lists.join(sketches, "class")
+    lists = stored(with_centrality(lists.join(sketches, "class")))
 
     links, tried = None, None
     for step in range(PIVOT_ROUNDS + 1):
