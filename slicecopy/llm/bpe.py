@@ -14,7 +14,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -32,8 +31,8 @@ from slicecopy.llm.text import with_columns
 TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 
-#: How the vocabulary file cuts normalised text into words; the line feed keeps runs apart.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
+#: How the vocabulary file cuts small ASCII letters into words; the line feed keeps runs apart.
+WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+|\n")
 
 #: Runs of characters that a Python process remembers with their ids: about 100 MB.
 REMEMBERED_RUNS = 400_000
@@ -86,24 +85,31 @@ class Vocabulary:
             for a, b in zip(token, token[1:]):
                 self._joined[ord(a), ord(b)] = True
         self._letters = byte_alphabet()
-        self._normalizer = Tokenizer.from_file(path).normalizer
+        tokenizer = Tokenizer.from_file(path)
+        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
-    def normalize(self, text: str) -> str:
-        """Composed lower-case text, as the vocabulary file asks."""
-        if text.isascii():
-            return text.lower()
-        # A capital sigma ends a word differently in Python; rare, so the file's own normalizer does it.
-        lines = text.split("\n")
-        return "\n".join(
-            self._normalizer.normalize_str(x) if "Σ" in x else unicodedata.normalize("NFC", x).lower() for x in lines
-        )
-
-    def symbols(self, word: str) -> str:
-        """The word's bytes in the vocabulary's alphabet, the last one marked as the word's end."""
-        letters = word if word.isascii() and word.isprintable() else "".join([self._letters[b] for b in word.encode()])
+    def at_end(self, letters: str) -> str:
+        """A word in the vocabulary's alphabet, its last letter marked as the word's end."""
         return letters[:-1] + chr(ord(letters[-1]) + AT_END)
 
+    def ascii_words(self, runs: list[str]) -> list[str]:
+        """The words of each run in the vocabulary's alphabet; a line feed ends each run."""
+        alphabet = self._letters
+        found = WORD.findall("\n".join(runs).lower() + "\n")
+        return [
+            w if w == "\n" else self.at_end(w if w.isprintable() else "".join([alphabet[b] for b in w.encode()])) for w in found
+        ]
+
+    def other_words(self, runs: list[str]) -> list[str]:
+        """As :meth:`ascii_words`, for any characters.
+
+        Which characters are letters, and what their small forms are, depends on
+        the Unicode version; so the vocabulary file's own rules apply here.
+        """
+        normal, cut = self._normalizer.normalize_str, self._pre_tokenizer.pre_tokenize_str
+        return [w for run in runs for w in (*[self.at_end(letters) for letters, _ in cut(normal(run))], "\n")]
+
     def encode_symbols(self, symbols: str) -> np.ndarray:
         """Cut where no token joins two neighbours, encode the fragments apart, concatenate.
 
@@ -121,9 +127,9 @@ class Vocabulary:
 
     def encode_runs(self, runs: list[str]) -> list[bytes]:
         """Ids of runs of characters without blanks or line feeds, each of which may hold several words."""
-        words = WORD.findall(self.normalize("\n".join(runs)) + "\n")
+        words = self.ascii_words(runs) if all(map(str.isascii, runs)) else self.other_words(runs)
         breaks = np.array([w == "\n" for w in words])
-        ids = self.encode_symbols("".join([self.symbols(w) for w in words if w != "\n"]))
+        ids = self.encode_symbols("".join([w for w in words if w != "\n"]))
         # Where each word's ids end, and from that where each run's do.
         word_ends = np.r_[0, np.flatnonzero(self.ends[ids]) + 1]
         ends = word_ends[np.cumsum(~breaks)[breaks]].tolist()
@@ -159,8 +165,10 @@ def encode_bytes(texts: list[str | None], path: str) -> list[bytes]:
     split = [(t or "").replace("\n", " ").split(" ") for t in texts]
     new = list(set(chain.from_iterable(split)).difference(known))
     special = [r for r in new if "<|" in r]
-    plain = [r for r in new if "<|" not in r] if special else new
-    found = dict(zip(plain, vocab.encode_runs(plain))) | {r: vocab.encode_special(r) for r in special}
+    found = {r: vocab.encode_special(r) for r in special}
+    plain = [r for r in new if r not in found]
+    for same in ([r for r in plain if r.isascii()], [r for r in plain if not r.isascii()]):
+        found |= zip(same, vocab.encode_runs(same))
     known.update(found)
     out = [b"".join(map(known.__getitem__, runs)) for runs in split]
     if len(known) > REMEMBERED_RUNS:
