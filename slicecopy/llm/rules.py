@@ -148,11 +148,12 @@ def passes(rules: dict[str, Column], order: list[str]) -> Column:
 
 def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with all measures, ``base_failed`` and ``kept``; columns of these names are replaced."""
-    measured = docs.withColumn("_words", words_of(F.col(text)))
-    measured = measured.withColumns(measures(F.col(text), F.col("_words")))
+    content, words = F.col(text), words_of(F.col(text))
+    # Rules are timed on texts, so that only the sample is measured for it.
+    order = ordered(docs.select(text), text_rules(content, words, measures(content, words)))
+    measured = docs.withColumn("_words", words).withColumns(measures(content, F.col("_words")))
     stored = {name: F.col(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")}
-    rules = text_rules(F.col(text), F.col("_words"), stored)
-    order = ordered(measured.select(text, "_words", *stored), rules)
+    rules = text_rules(content, F.col("_words"), stored)
     return measured.withColumns({"base_failed": too_few_or_repeated(stored), "kept": passes(rules, order)}).drop("_words")
 
 
