@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicecopy.functions.ordering import materialize, number_rows
+from slicecopy.functions.ordering import materialize
 from slicecopy.llm.text import LETTERS_OR_MARKS, Texts, bounded_sample, mix, owners, slices, sums_by_text, with_columns, words
 
 BUCKET_BITS = 14
@@ -26,13 +26,16 @@ BUCKETS = 1 << BUCKET_BITS
 TARGET_DOCS = 20_000
 
 #: A document's importance is that of this many of its n-grams, so that length doesn't decide.
-TYPICAL_NGRAMS = 200
+TYPICAL_NGRAMS = 20
 
 #: Added to the number of n-grams, so that a few odd ones don't condemn a short text.
 FEW_NGRAMS = 20
 
-#: Log-ratio down to which a document counts as one that the target could have produced.
-PLAUSIBLE = -15.0
+#: How often the default size of a draw expects a document that is as likely under both models.
+EXPECTED_COPIES = 50
+
+#: Ranges in which one pass of the search for the last drawn key counts.
+RANGES = 4096
 
 
 def ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -101,25 +104,50 @@ def add_importance(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> D
 
 
 def threshold(keys: DataFrame, k: int) -> float:
-    """The ``k``-th highest ``rank_key``, found by a distributed sort."""
+    """The ``k``-th highest ``rank_key``; minus infinity if there are fewer.
+
+    Each pass counts the keys in equal ranges and goes on inside the one that
+    holds the ``k``-th, until that range holds a single value.
+    """
     if k <= 0:
         return float("inf")
-    ranked = number_rows(keys.select((-F.col("rank_key")).alias("below")), ["below"])
-    row = ranked.where(F.col("pos") == k).first()
-    return -row["below"] if row else float("-inf")
+    key = F.col("rank_key")
+    rows, low, high = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    if rows < k:
+        return float("-inf")
+    while low < high:
+        place = F.least(F.floor((key - low) / (high - low) * RANGES), F.lit(RANGES - 1))
+        inside = keys.where(key.between(low, high)).groupBy(place.alias("place"))
+        counted = inside.agg(F.count("*").alias("rows"), F.min(key).alias("low"), F.max(key).alias("high"))
+        for part in sorted(counted.collect(), key=lambda r: -r["place"]):
+            if k <= part["rows"]:
+                low, high = part["low"], part["high"]
+                break
+            k -= part["rows"]
+    return low
+
+
+def draw(weighed: DataFrame, k: int | None = None) -> DataFrame:
+    """``weighed`` (see :func:`add_importance`) with ``kept``, true for the ``k`` highest keys.
+
+    By default ``k`` is the number of different documents to expect in a draw
+    with replacement, in which each comes up in proportion to its importance and
+    one with a log-ratio of 0 comes up :data:`EXPECTED_COPIES` times.  Rows that
+    tie with the last one are kept too, so equal rows share their fate.
+    """
+    keys = materialize(weighed.select("log_ratio", "rank_key"))
+    if k is None:
+        comes_up = 1 - F.exp(-EXPECTED_COPIES * F.exp("log_ratio"))
+        k = round(keys.agg(F.sum(comes_up)).first()[0] or 0)
+    return weighed.withColumn("kept", F.col("rank_key") >= threshold(keys, k))
 
 
 def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, target_docs: int = TARGET_DOCS) -> DataFrame:
-    """``docs`` with ``log_ratio``, ``rank_key`` and ``kept``, true for the ``k`` highest keys.
+    """``docs`` with ``log_ratio``, ``rank_key`` and ``kept``, true for the ``k`` documents drawn.
 
     The target is a bounded number of documents with ``quality`` 1 in
-    ``labels``.  By default ``k`` is the number of documents that the target
-    could plausibly have produced.  Rows that tie with the last one are kept too,
-    so equal rows share their fate.  Columns of these names are replaced.
+    ``labels``.  :func:`draw` says how many documents are drawn by default.
+    Columns of these names are replaced.
     """
     good = bounded_sample(labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id"), target_docs)
-    weighed = add_importance(docs, fit(docs, good))
-    keys = materialize(weighed.select("log_ratio", "rank_key"))
-    if k is None:
-        k = keys.where(F.col("log_ratio") >= PLAUSIBLE).count()
-    return weighed.withColumn("kept", F.col("rank_key") >= threshold(keys, k))
+    return draw(add_importance(docs, fit(docs, good)), k)
