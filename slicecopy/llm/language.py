@@ -93,7 +93,7 @@ def fit(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Model:
     """Train all machines from ``text`` and ``lang``; rows with a NULL in either teach nothing.
 
     About ``docs_per_language`` documents of each language are used, chosen by
-    the hash of the id.
+    the hash of id and text, so that rows without an id don't share one fate.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -112,7 +112,7 @@ def fit(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Model:
 
     spark = docs.sparkSession
     parts = spark.createDataFrame(plan, "lang string, share double, level string, first string, second string, for_first boolean")
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
     examples = known.select("doc_id", "text", "lang").join(F.broadcast(parts), "lang").where(chance < F.col("share"))
     machines = (
         examples.groupBy("level", "first", "second")
