@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from slicecopy.llm import context_mixing
 from slicecopy.llm.graph import stored
-from slicecopy.llm.text import bounded_sample, owners, slices, sums_by_text, words
+from slicecopy.llm.text import owners, slices, sums_by_text, tally, words
 
 #: Word that stands for the end of a text.
 END = 0
@@ -22,43 +22,13 @@ FREQUENT_WORDS = 1 << 17
 #: Added to every word's count, known or not.
 SMOOTHING = 0.1
 
-#: Training texts from which the byte model learns how to mix its predictions.
-MIXING_DOCS = 400
-
-#: Distinct words counted in memory by one task before they are passed on.
-HELD_WORDS = 2_000_000
-
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``word, n``: the hash of each distinct word of ``text`` and how often it occurs; ends count as ``END``."""
-
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        found, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        return found, np.bincount(at, np.concatenate([p[1] for p in parts]), len(found)).astype(np.int64)
-
-    def rows(found: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            held.append((np.array([END], np.uint64), np.array([len(batch)])))
-            for part in slices(batch.column(0)):
-                held.append(np.unique(words(part).hashes, return_counts=True))
-                size += len(held[-1][0])
-                if size > HELD_WORDS:
-                    held = [merged(held)]
-                    size = len(held[0][0])
-                    if size > HELD_WORDS // 2:
-                        yield rows(*held[0])
-                        held, size = [], 0
-        if held:
-            yield rows(*merged(held))
-
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return tally(docs, lambda part: np.append(words(part).hashes, np.full(len(part.starts) - 1, END, np.uint64)), "word")
 
 
-def score(docs: DataFrame, is_training: Column, mixing_docs: int = MIXING_DOCS) -> DataFrame:
+def score(docs: DataFrame, is_training: Column) -> DataFrame:
     """Score every whole text with models learnt from the rows where ``is_training`` holds.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score,
@@ -67,7 +37,7 @@ def score(docs: DataFrame, is_training: Column, mixing_docs: int = MIXING_DOCS)
     smoothed share of the training tokens.  ``score`` is the byte model's log10
     probability of the text.  NULL counts as empty: just an end.
     """
-    training = docs.where(is_training).select("doc_id", "text")
+    training = docs.where(is_training).select("text")
     vocabulary = stored(count_words(training))
     total = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     train_tokens, distinct = int(total[0]), int(total[1])
@@ -75,15 +45,14 @@ def score(docs: DataFrame, is_training: Column, mixing_docs: int = MIXING_DOCS)
     top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
     known, counts = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
 
-    chosen = bounded_sample(training.where("doc_id is not null").select("doc_id").distinct(), mixing_docs)
-    sample = training.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text")
-    model = docs.sparkSession.sparkContext.broadcast(context_mixing.fit(training, sample))
+    model = docs.sparkSession.sparkContext.broadcast(context_mixing.fit(training))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gain = np.append(np.log10(counts + SMOOTHING), np.log10(SMOOTHING))
         end = gain[np.searchsorted(known, END)] if END in known else gain[-1]
+        log10_probability = context_mixing.scorer(model.value)
         for batch in batches:
-            likely = context_mixing.log10_probability(model.value, batch.column(1))
+            likely = log10_probability(batch.column(1))
             for part in slices(batch.column(1)):
                 found = words(part)
                 hashes, n = found.hashes.view(np.int64), len(part.starts) - 1

@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 #: Bytes of text handled at once.  A longer text is still taken whole.
 SLICE_BYTES = 1 << 20
 
+#: Distinct values counted in memory by one task before they are passed on.
+HELD_VALUES = 2_000_000
+
 #: Lower-cases A-Z and leaves every other byte.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -153,6 +156,34 @@ def with_columns(df: DataFrame, made: Callable[[pa.RecordBatch], list[pa.Array]]
     return df.mapInArrow(add, schema)
 
 
+def tally(docs: DataFrame, values: Callable[[Texts], np.ndarray], name: str, lower: bool = True) -> DataFrame:
+    """``name, n``: each distinct value that ``values`` finds in slices of ``text``, and how often."""
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        found, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        return found, np.bincount(at, np.concatenate([p[1] for p in parts]), len(found)).astype(np.int64)
+
+    def rows(found: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], [name, "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for part in slices(batch.column(0), lower):
+                held.append(np.unique(values(part), return_counts=True))
+                size += len(held[-1][0])
+                if size > HELD_VALUES:
+                    held = [merged(held)]
+                    size = len(held[0][0])
+                    if size > HELD_VALUES // 2:
+                        yield rows(*held[0])
+                        held, size = [], 0
+        if held:
+            yield rows(*merged(held))
+
+    return docs.select("text").mapInArrow(count, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
+
+
 def split_remainder(doc_id: Column, parts: int) -> Column:
     """CRC-32 of the id written as text, modulo ``parts``; a NULL id counts as empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts

@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -248,6 +249,32 @@ def test_byte_model_gives_probabilities(spark):
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_byte_model_learns_from_every_training_text(spark):
+    """Scores equal those of a model whose mixing was learnt from all training texts, and those read bit by bit."""
+    from slicecopy.llm import context_mixing as mixing
+
+    rng = np.random.default_rng(3)
+    made_up = [" ".join("abcde"[x] * (1 + i % 7) for x in rng.integers(0, 5, 12)) for i in range(900)]
+    frame = spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string")
+    model = mixing.fit(frame, frame)
+    found = {r["doc_id"]: r["score"] for r in scoring.score(frame, F.lit(True)).collect()}
+    for i in (0, 5, 899):
+        expected, data = 0.0, [0, 0, 0, *made_up[i].encode(), 0]
+        for at in range(3, len(data)):
+            run = np.array([sum(b << 8 * k for k, b in enumerate(reversed(data[at - 3 : at + 1])))], np.uint32)
+            for sofar, bit in mixing.bits(run & np.uint32(255)):
+                mix = mixing.mixed(model, mixing.contexts(run), sofar)[1]
+                mix = float((mix + model.refined[mixing.step_of(mix, sofar)])[0])
+                expected -= math.log10(1 + math.exp(-mix if bit[0] else mix))
+        assert found[i] == pytest.approx(expected, rel=1e-4)
+
+    def loss(weights):
+        return -mixing.scorer(model._replace(weights=weights, refined=0 * model.refined))(pa.array(made_up)).sum()
+
+    for change in (0.9, 1.1):
+        assert loss(model.weights) <= loss((model.weights * change).astype(np.float32))
+
+
 @pytest.fixture(scope="module")
 def real(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
