@@ -16,6 +16,9 @@ from slicecopy.functions.dates import is_valid_yyyymmdd
 
 FACT_KEY = ("ddate", "id_pok", "id_row")
 
+#: Rows that one task groups in memory where keys hardly repeat.
+TASK_ROWS = 500_000
+
 
 def duplicate_keys(facts: DataFrame, key: Sequence[str] = FACT_KEY, value: str = "val") -> DataFrame:
     """Keys held by two or more rows: rows, distinct non-NULL values, NULL seen, kept value."""
@@ -113,11 +116,18 @@ def normalized_row_id(c):
     return F.when((stripped == "") & (trimmed != ""), F.lit("0")).otherwise(stripped)
 
 
-def row_id_near_duplicates(facts: DataFrame) -> DataFrame:
-    """Slices holding several spellings of one normalized row id."""
-    per_spelling = facts.groupBy("ddate", "id_pok", "id_row").agg(F.count(F.lit(1)).alias("_n"))
+def row_id_near_duplicates(facts: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Slices holding several spellings of one normalized row id.
+
+    Row ids hardly repeat within a slice, so combining rows before the shuffle
+    would hold nearly all rows of an input split in memory.  Rows are dealt by
+    normalized id instead, to as many tasks as keep each at about ``task_rows``.
+    """
+    rows = facts.select("ddate", "id_pok", "id_row", normalized_row_id(F.col("id_row")).alias("norm_id"))
+    dealt = rows.repartition(facts.count() // task_rows + 1, "ddate", "id_pok", "norm_id")
+    per_spelling = dealt.groupBy("ddate", "id_pok", "norm_id", "id_row").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        per_spelling.groupBy("ddate", "id_pok", normalized_row_id(F.col("id_row")).alias("norm_id"))
+        per_spelling.groupBy("ddate", "id_pok", "norm_id")
         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("_n").cast("bigint").alias("rows"))
         .where(F.col("spellings") > 1)
     )
