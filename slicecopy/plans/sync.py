@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from slicecopy.functions.joins import join_small
 from slicecopy.functions.ordering import materialize
-from slicecopy.functions.values import dedupe
 from slicecopy.operators.audit import audit_records, stamp
 from slicecopy.plans.migrate import Clock, TableCopy, checked_summaries, prepare, wall_clock_ms
 from slicecopy.sinks.keyed import KeyedTable
@@ -18,9 +17,10 @@ from slicecopy.spec import TableSpec
 
 
 def differences(spec: TableSpec, fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows in which two keyed tables differ: the key, the fresh values and ``change``.
+    """Rows in which a fresh copy and a keyed table differ: the key, the fresh values and ``change``.
 
-    Both sides meet in one aggregation by key, combined map-side.
+    ``fresh`` may repeat keys.  Both sides meet in one aggregation by key, combined
+    map-side, which also picks the fresh row that the copy's tie rule keeps.
     """
     both = fresh.withColumn("_fresh", F.lit(True)).unionByName(stored.withColumn("_fresh", F.lit(False)))
     values = F.struct(*spec.value_cols)
@@ -33,7 +33,7 @@ def sync_table(spark: SparkSession, table: TableCopy, summary: DataFrame, audit:
     """Repair one target; return what changed in each slice that differed."""
     spec, target, start = table.spec, table.target, clock()
     slices = list(spec.slice_cols)
-    fresh = dedupe(prepare(spec, table.source), spec.key_cols, spec.value_cols)
+    fresh = prepare(spec, table.source)
     # Stored before any write, as they come from the target that the writes change.
     changes = materialize(differences(spec, fresh, target.read(spark)))
     kinds = {kind: changes.where(F.col("change") == kind) for kind in ("inserted", "updated", "deleted")}
@@ -44,7 +44,7 @@ def sync_table(spark: SparkSession, table: TableCopy, summary: DataFrame, audit:
             target.remove(spark, kinds["deleted"])
         copied = per_slice.join(summary, slices, "left").select(*slices, F.coalesce("row_count", F.lit(0)).alias("row_count"))
         audit.upsert(spark, stamp(audit_records(copied, spec), int(clock() - start)), deduplicate=False)
-    left = join_small(target.read(spark), per_slice.select(*slices), slices, "left_semi").groupBy(*slices).agg(F.count("*").alias("target_rows"))
+    left = join_small(target.keys(spark), per_slice.select(*slices), slices, "left_semi").groupBy(*slices).agg(F.count("*").alias("target_rows"))
     return materialize(
         per_slice.join(left, slices, "left").select(
             F.lit(spec.label).alias("table_name"), F.col(slices[0]).alias("ddate"), F.col(slices[1]).cast("bigint").alias("slice_id"),

@@ -144,6 +144,16 @@ class KeyedTable:
             parts.append(self._resolved(others))
         return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], self.schema)
 
+    def keys(self, spark: SparkSession) -> DataFrame:
+        """The stored keys, found without moving any values."""
+        settled, others = self._parts(spark)
+        parts = [] if settled is None else [settled.select(*self.key_cols)]
+        if others is not None:
+            # Even for a stored row and odd for a removal, which wins within a load.
+            latest = F.max(F.col(LOAD).cast("long") * 2 + F.coalesce(DELETED, F.lit(False)).cast("int")).alias("_latest")
+            parts.append(others.groupBy(*self.key_cols).agg(latest).where("_latest % 2 = 0").select(*self.key_cols))
+        return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], self.schema).select(*self.key_cols)
+
     # ------------------------------------------------------------ writing
 
     def _checked(self, df: DataFrame) -> DataFrame:
