@@ -55,6 +55,21 @@ def test_small_files_share_a_batch(spark, work, tmp_path):
     assert len(each.loads(spark)) == 6 and each.read(spark).count() == 7
 
 
+def test_files_fill_batches_up_to_the_size(spark, work, tmp_path):
+    src = tmp_path / "src"
+    (src / "t_data.parquet").mkdir(parents=True)
+    for i in range(6):  # made-up rows, files of one size
+        _write_part(src, f"p{i}", [(20240101, 1, f"row{i}", str(i)), (20240101, 1, "same", "7")])
+    size = max(p.stat().st_size for p in (src / "t_data.parquet").iterdir())
+    target = target_store(f"{work}/t", FACTS)
+    stream = file_stream(spark, str(src), "t_data", size * 7 // 2)
+    upsert_stream(stream, FACTS, target, f"{work}/cp").awaitTermination()
+    assert len(target.loads(spark)) == 2
+    assert sorted(tuple(r) for r in target.read(spark).collect()) == [
+        *[(20240101, 1, f"row{i}", str(i)) for i in range(6)], (20240101, 1, "same", "7")
+    ]
+
+
 def test_slice_counts_of_small_files_take_one_batch(spark, work, tmp_path):
     src = tmp_path / "src"
     (src / "t_data.parquet").mkdir(parents=True)
