@@ -3,12 +3,13 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from slicecopy.jobs.upkeep import stream_delta
 from slicecopy.plans.migrate import target_store
 from slicecopy.spec import FACTS
 from slicecopy.streaming.copy import file_stream, running_slice_counts, slice_counts_store, upsert_stream
 
 
-def _write_part(folder, name, rows):
+def _write_part(folder, name, rows, source="t_data"):
     table = pa.table(
         {
             "DDATE": pa.array([r[0] for r in rows], pa.int32()),
@@ -17,7 +18,7 @@ def _write_part(folder, name, rows):
             "VAL": pa.array([r[3] for r in rows], pa.string()),
         }
     )
-    pq.write_table(table, f"{folder}/t_data.parquet/{name}.parquet")
+    pq.write_table(table, f"{folder}/{source}.parquet/{name}.parquet")
 
 
 def test_stream_restart_neither_loses_nor_replays(spark, work, tmp_path):
@@ -70,6 +71,24 @@ def test_files_fill_batches_up_to_the_size(spark, work, tmp_path):
     ]
 
 
+def test_small_delta_files_share_a_batch(spark, work, tmp_path):
+    src = tmp_path / "src"
+    (src / "t_data_delta.parquet").mkdir(parents=True)
+    target = target_store(f"{work}/t", FACTS)
+    # made-up rows: one is cleared, one changed, one kept, and every file brings a new one
+    stored = [(20240101, 1, "cleared", "1"), (20240101, 1, "changed", "2"), (20240101, 1, "kept", "3")]
+    target.upsert(spark, spark.createDataFrame(stored, target.schema))
+    changes = [(20240101, 1, "cleared", None), (20240101, 1, "changed", "9"), (20240102, 1, "x", "4"), (20240102, 1, "x", "4")]
+    for i, change in enumerate(changes):
+        _write_part(src, f"p{i}", [change, (20240103, 1, f"new{i}", str(i))], "t_data_delta")
+    rows = stream_delta(spark, str(src), target.path, f"{work}/cp").collect()
+    assert len(target.loads(spark)) == 2
+    assert sorted(map(tuple, rows), key=repr) == sorted(
+        [(20240101, 1, "cleared", None), (20240101, 1, "changed", "9"), (20240101, 1, "kept", "3"), (20240102, 1, "x", "4")]
+        + [(20240103, 1, f"new{i}", str(i)) for i in range(4)], key=repr
+    )
+
+
 def test_slice_counts_of_small_files_take_one_batch(spark, work, tmp_path):
     src = tmp_path / "src"
     (src / "t_data.parquet").mkdir(parents=True)
